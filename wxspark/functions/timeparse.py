@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 def duration_minutes(period: Column | str) -> Column:
     """Minutes in an ISO period (``P1D`` -> 1440, ``PT3H`` -> 180); null for other forms."""
-    p = F.trim(_col(period))
-    ok = p.rlike(DURATION) & (p != "P") & ~p.endswith("T")
+    p = _col(period)
+    ok = p.rlike(DURATION)
 
     def part(i: int) -> Column:
         return F.coalesce(F.regexp_extract(p, DURATION, i).try_cast("long"), F.lit(0))
@@ -34,7 +34,7 @@ def duration_minutes(period: Column | str) -> Column:
 
 def iso_utc_time(text: Column | str) -> Column:
     """Parse ``yyyy-MM-ddTHH:mm:ssZ`` to a UTC wall-clock timestamp; null when it does not parse."""
-    return F.try_to_timestamp(F.trim(_col(text)), F.lit(ISO_UTC_PATTERN)).cast("timestamp_ntz")
+    return F.try_to_timestamp(_col(text), F.lit(ISO_UTC_PATTERN)).cast("timestamp_ntz")
 
 
 def observation_time(date_text: Column | str, time_text: Column | str) -> Column:

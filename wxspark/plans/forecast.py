@@ -225,3 +225,17 @@ def request_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query parameters of every point-sample request."""
     return rq.request_params(request_grid(spark, tables_dir), station_bbox(spark, tables_dir))
+
+
+def forecast_csv_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the transposed depth forecast as one CSV per station into ``folder`` and read it back.
+
+    Without ``folder``, a fresh folder under the session's checkpoint root is used.
+    """
+    from wxspark.session import scratch_path
+    from wxspark.sinks.station_csv import read_station_csv, write_station_csv
+
+    target = folder or scratch_path(spark, "forecast-csv")
+    transposed = forecast_transposed(spark, tables_dir)
+    write_station_csv(transposed, target, _t(spark, tables_dir, "fx_capabilities"))
+    return read_station_csv(spark, target)

@@ -252,3 +252,11 @@ WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
 STATION_BBOX_SQL = """
 SELECT name, x - 0.25 AS min_x, y - 0.25 AS min_y, x + 0.25 AS max_x, y + 0.25 AS max_y
 FROM (""" + FORECAST_STATION_SCAN_SQL + ")"
+
+FORECAST_CSV_SINK_SQL = (
+    "WITH long AS (" + FORECAST_TABLE_DEPTH_SQL + """),
+pairs AS (SELECT DISTINCT r.run_id, r.station, c.fetched_at FROM fx_responses r JOIN fx_capabilities c USING (run_id)),
+latest AS (SELECT station, arg_max(run_id, (fetched_at, run_id)) AS run_id FROM pairs GROUP BY station)
+SELECT l.station, l.metric, l.date, coalesce(l.value_text, CAST(l.value_num AS VARCHAR)) AS value
+FROM long l JOIN latest USING (station, run_id)"""
+)
