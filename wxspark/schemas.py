@@ -31,6 +31,19 @@ OBS_COLUMNS: list[tuple[str, T.DataType]] = [
     ("freeze_1", D), ("freeze_2", D), ("road_status", S),
 ]
 OBS_NAMES = [n for n, _ in OBS_COLUMNS]
+
+#: Header names the station loggers write in their CSV exports, in export order,
+#: beside our column names (same order as OBS_COLUMNS).
+EXPORT_HEADERS = [
+    "X.Station.Number.", "X.Station.Name.", "X.Date.", "X.Time.",
+    "X.Max.Air.Temp.", "X.Present.Air.Temp.", "X.Min.Air.Temp.", "X.Wind.Speed.", "X.Maximum.Wind.Speed.",
+    "X.Wind.Direction.", "X.SD.Wind.Direction.", "X.Snowpack.Height.", "X.New.Snow.",
+    "X.Hourly.Precip.", "X.New.Precip.", "X.Dew.Point.Temp.", "X.Relative.Humidity.",
+    "X.Precip.Detector.Ratio.", "X.Precip.Gauge.Total.", "X.Atm..Pressure.", "X.Pavement.Temperature.1.",
+    "X.Pavement.Temperature.2.", "X.Alternate.Pavement.Temp.1.", "X.Alternate.Pavement.Temp.2.",
+    "X.Sub.Temperature.", "X.Freezing.Point.Temperature.1.", "X.Freezing.Point.Temperature.2.",
+    "X.Road.Status.",
+]
 OBS_KEY = ["station_number", "date_text", "time_text"]
 #: The eleven measured fields that go on to analysis.
 OBS_MEASURES = [
