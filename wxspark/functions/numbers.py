@@ -19,16 +19,24 @@ def float_text(c: Column | str) -> Column:
 
     Whole numbers keep a trailing ``.0`` (``-3.0``, ``101325.0``), negative zero
     reads ``0.0``, magnitudes from 1e-4 up to 1e16 are positional and the rest
-    use ``e`` notation with a signed two-digit exponent (``1e-05``, ``1.5e+16``).
-    Spark's own cast writes ``1.2345678E7`` for such numbers; this rewrites its
-    digits without leaving the JVM.
+    use ``e`` notation with a signed exponent of at least two digits
+    (``1e-05``, ``1.5e+16``, ``5e-324``).
+
+    The digits are the fewest that read back as the same double: ``%.Ne``
+    renderings are tried with growing N (usually two to five tries) and the
+    first that round-trips is kept. This does not depend on the runtime's own
+    double-to-text conversion, which is not always shortest on older JVMs.
     """
     x = _col(c)
     x = F.when(x == 0, F.lit(0.0)).otherwise(x)
-    s = x.cast("string")
-    has_exp = s.contains("E")
-    mant = F.substring_index(s, "E", 1)
-    exp = F.substring_index(s, "E", -1).cast("int")
+    sci = None
+    for p in range(17):
+        text = F.format_string(f"%.{p}e", x)
+        hit = text.try_cast("double") == x
+        sci = F.when(hit, text) if sci is None else sci.when(hit, text)
+    sci = sci.otherwise(F.format_string("%.16e", x))
+    mant = F.substring_index(sci, "e", 1)
+    exp = F.substring_index(sci, "e", -1).cast("int")
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     digits = F.regexp_replace(F.regexp_replace(mant, r"[-.]", ""), r"0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
@@ -37,18 +45,21 @@ def float_text(c: Column | str) -> Column:
 
     head = digits.substr(F.lit(1), F.lit(1))
     tail = F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(F.lit(""))
-    exp_text = F.concat(
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
+    exp_text = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.format_string("%02d", F.abs(exp)))
     scientific = F.concat(head, tail, F.lit("e"), exp_text)
     positional = (
         F.when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
         .when(point > 0, F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
         .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
     )
-    rebuilt = F.concat(sign, F.when((exp < -4) | (exp >= 16), scientific).otherwise(positional))
-    return F.when(has_exp, rebuilt).otherwise(s)
+    laid_out = F.concat(sign, F.when((exp < -4) | (exp >= 16), scientific).otherwise(positional))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), F.lit("nan"))
+        .when(x == float("inf"), F.lit("inf"))
+        .when(x == float("-inf"), F.lit("-inf"))
+        .otherwise(laid_out)
+    )
 
 
 #: Decimal type used to add samples exactly before rounding.
