@@ -14,35 +14,42 @@ def round_even(c: Column | str) -> Column:
     return F.bround(_col(c), 0)
 
 
-def float_text(c: Column | str) -> Column:
-    """Shortest round-trip decimal text of a double, in the familiar scripting style.
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (keeps big expressions from being copied)."""
+    return F.get(F.transform(F.array(value), body), 0)
 
-    Whole numbers keep a trailing ``.0`` (``-3.0``, ``101325.0``), negative zero
-    reads ``0.0``, magnitudes from 1e-4 up to 1e16 are positional and the rest
-    use ``e`` notation with a signed exponent of at least two digits
-    (``1e-05``, ``1.5e+16``, ``5e-324``).
 
-    The digits are the fewest that read back as the same double: ``%.Ne``
-    renderings are tried with growing N (usually two to five tries) and the
-    first that round-trips is kept. This does not depend on the runtime's own
-    double-to-text conversion, which is not always shortest on older JVMs.
+def _digits_and_exponent(text: Column) -> Column:
+    """``struct(digits, exp)``: significant digits (no sign, no trailing zeros) and decimal exponent.
+
+    Accepts ``1.2345E7`` / ``1.5e-05`` forms and positional ``123.456`` / ``0.001``.
     """
-    x = _col(c)
-    x = F.when(x == 0, F.lit(0.0)).otherwise(x)
-    sci = None
-    for p in range(17):
-        text = F.format_string(f"%.{p}e", x)
-        hit = text.try_cast("double") == x
-        sci = F.when(hit, text) if sci is None else sci.when(hit, text)
-    sci = sci.otherwise(F.format_string("%.16e", x))
-    mant = F.substring_index(sci, "e", 1)
-    exp = F.substring_index(sci, "e", -1).cast("int")
-    sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(F.regexp_replace(mant, r"[-.]", ""), r"0+$", "")
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+
+    def split(t: Column) -> Column:
+        body = F.regexp_replace(F.lower(t), "^-", "")
+        mant = F.substring_index(body, "e", 1)
+        exp_part = F.when(body.contains("e"), F.substring_index(body, "e", -1).cast("int")).otherwise(F.lit(0))
+        whole = F.substring_index(mant, ".", 1)
+        frac = F.when(mant.contains("."), F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
+        return F.struct(whole.alias("whole"), F.concat(whole, frac).alias("all"), exp_part.alias("e"))
+
+    def measure(p: Column) -> Column:
+        stripped = F.regexp_replace(p["all"], "^0+", "")
+        lead = F.length(p["all"]) - F.length(stripped)
+        digits = F.regexp_replace(stripped, "0+$", "")
+        exp = F.length(p["whole"]) - 1 - lead + p["e"]
+        return F.when(digits == "", F.struct(F.lit("0").alias("digits"), F.lit(0).alias("exp"))).otherwise(
+            F.struct(digits.alias("digits"), exp.alias("exp"))
+        )
+
+    return _let(_let(text, split), measure)
+
+
+def _layout(d: Column, negative: Column) -> Column:
+    """Lay ``d.digits`` with exponent ``d.exp`` out positionally or in ``e`` notation."""
+    digits, exp = d["digits"], d["exp"]
     n = F.length(digits)
     point = exp + 1  # digits before the decimal point
-
     head = digits.substr(F.lit(1), F.lit(1))
     tail = F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(F.lit(""))
     exp_text = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.format_string("%02d", F.abs(exp)))
@@ -52,13 +59,41 @@ def float_text(c: Column | str) -> Column:
         .when(point > 0, F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n)))
         .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
     )
-    laid_out = F.concat(sign, F.when((exp < -4) | (exp >= 16), scientific).otherwise(positional))
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, F.when((exp < -4) | (exp >= 16), scientific).otherwise(positional))
+
+
+def float_text(c: Column | str) -> Column:
+    """Shortest round-trip decimal text of a double, in the familiar scripting style.
+
+    Whole numbers keep a trailing ``.0`` (``-3.0``, ``101325.0``), negative zero
+    reads ``0.0``, magnitudes from 1e-4 up to 1e16 are positional and the rest
+    use ``e`` notation with a signed exponent of at least two digits
+    (``1e-05``, ``1.5e+16``, ``5e-324``).
+
+    The digits start from Spark's own text of the double, which always reads
+    back as the same double; on some JVMs it carries one digit more than
+    needed, so one rendering with a digit fewer is tried and kept when it
+    still reads back as the same double.
+    """
+
+    def render(v: Column) -> Column:
+        def shorten(d: Column) -> Column:
+            fmt = F.concat(F.lit("%."), (F.length(d["digits"]) - 2).cast("string"), F.lit("e"))
+            shorter = F.call_function("format_string", fmt, v)
+            fits = (F.length(d["digits"]) >= 2) & (shorter.try_cast("double") == v)
+            return F.when(fits, _digits_and_exponent(shorter)).otherwise(d)
+
+        best = _let(_digits_and_exponent(v.cast("string")), shorten)
+        return _let(best, lambda d: _layout(d, v < 0))
+
+    x = _col(c)
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
-        .otherwise(laid_out)
+        .otherwise(_let(F.when(x == 0, F.lit(0.0)).otherwise(x), render))
     )
 
 
