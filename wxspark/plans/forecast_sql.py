@@ -260,3 +260,13 @@ latest AS (SELECT station, arg_max(run_id, (fetched_at, run_id)) AS run_id FROM
 SELECT l.station, l.metric, l.date, coalesce(l.value_text, CAST(l.value_num AS VARCHAR)) AS value
 FROM long l JOIN latest USING (station, run_id)"""
 )
+
+FORECAST_STATION_QUARANTINE_SQL = """
+SELECT name, x, y, wind_in, wind_out,
+       CASE WHEN x IS NULL OR y IS NULL THEN 'missing coordinate'
+            WHEN NOT isfinite(x) OR NOT isfinite(y) THEN 'non-finite coordinate'
+            WHEN x < -180 OR x > 180 THEN 'longitude out of range'
+            ELSE 'latitude out of range' END AS reason
+FROM fx_stations
+WHERE NOT coalesce(x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+                   AND x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90, false)"""

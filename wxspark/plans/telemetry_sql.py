@@ -98,3 +98,5 @@ SELECT coalesce(s.station_id, per.station_id) AS station_id, s.active,
        coalesce(per.error_polls, 0) AS error_polls, coalesce(per.records, 0) AS records,
        per.first_polled_at, per.last_polled_at, per.last_status
 FROM tel_stations s FULL OUTER JOIN per ON s.station_id = per.station_id""")
+
+DISTINCT_TELEMETRY_RECORDS_SQL = STREAM_TELEMETRY_POLL_SQL
