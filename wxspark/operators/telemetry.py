@@ -93,12 +93,30 @@ def poll_records(polls: DataFrame) -> DataFrame:
 
 
 def json_records(polls: DataFrame) -> DataFrame:
-    """One row per decoded record of a successful poll, tagged with station and poll."""
-    return (
-        poll_records(polls)
-        .select("poll_id", "station_id", "polled_at", "start_date", "end_date", F.explode("records").alias("r"))
-        .select("poll_id", "station_id", "polled_at", "start_date", "end_date", "r.*")
+    """One row per decoded record of a successful poll, tagged with station and poll.
+
+    The parsed elements are exploded directly (a list's elements, or the
+    columns zipped and padded with nulls to the longest), so the per-record
+    field expressions are code-generated rather than run inside lambdas.
+    """
+    keep = ["poll_id", "station_id", "polled_at", "start_date", "end_date"]
+    parsed = polls.filter(F.col("status_code") == 200).select(*keep, F.try_parse_json(F.col("body")).alias("v"))
+    listed = (
+        parsed.select(*keep, F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("pos", "e"))
+        .filter(F.schema_of_variant("e").startswith("OBJECT"))
+        .select(*keep, _record(F.col("pos"), F.try_variant_get("e", "$.time", "variant"),
+                               F.try_variant_get("e", "$.sensor", "variant"),
+                               F.try_variant_get("e", "$.value", "variant")).alias("r"))
+    )
+    empty = F.array().cast("array<variant>")
+    column = {k: F.coalesce(F.try_variant_get("v", f"$.{k}", "array<variant>"), empty) for k in ("time", "sensor", "value")}
+    zipped = F.arrays_zip(column["time"].alias("t"), column["sensor"].alias("s"), column["value"].alias("x"))
+    columnar = (
+        parsed.filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
+        .select(*keep, F.posexplode(zipped).alias("pos", "z"))
+        .select(*keep, _record(F.col("pos"), F.col("z.t"), F.col("z.s"), F.col("z.x")).alias("r"))
     )
+    return listed.unionByName(columnar).select(*keep, "r.*")
 
 
 def telemetry_table(polls: DataFrame) -> DataFrame:
