@@ -99,3 +99,22 @@ def test_numeric_mode_orders_ties_by_value(spark):
     got = tuple(df.select(numeric_mode(F.col("e"))).first()[0])
     assert got == ("2.5/360.0", 2)
     assert not math.isnan(2.5)
+
+
+def test_forecast_wide_is_the_long_table_by_date(spark, small_tables):
+    from wxspark.plans import forecast
+
+    long = {
+        (r.run_id, r.station, r.date, r.metric): r
+        for r in forecast.forecast_table_raw(spark, small_tables).collect()
+    }
+    wide = forecast.forecast_wide(spark, small_tables, "raw").collect()
+    metrics = {k[3] for k in long}
+    assert len(wide) * len(metrics) == len(long)
+    for row in wide:
+        for metric in metrics:
+            cell = long[(row.run_id, row.station, row.date, metric)]
+            expected = cell.value_text if cell.value_text is not None else (
+                None if cell.value_num is None else repr(cell.value_num + 0.0)
+            )
+            assert row[metric] == expected

@@ -459,6 +459,31 @@ def forecast_transposed(cells: DataFrame, days: int = HORIZON_DAYS) -> DataFrame
     return cells.select("run_id", "station", "metric", "run_date", *[text(i) for i in range(days)])
 
 
+def metric_names(layers: DataFrame, profile: Profile | str = "depth") -> list[str]:
+    """The metric names a profile yields, in catalogue and position order (fixed, small catalogue)."""
+    if isinstance(profile, str):
+        profile = PROFILES[profile]
+    names = []
+    for r in _catalogue(layers):
+        base = r["layer"] if profile.labels == "id" else r["description"]
+        for spec in profile.metrics(r["rule"]):
+            names.append(base + (spec.id_suffix if profile.labels == "id" else spec.description_suffix))
+    return names
+
+
+def forecast_wide(cells: DataFrame, metrics: list[str]) -> DataFrame:
+    """One row per run, station and date; one text column per metric (the layout written by date).
+
+    A pivot on the known metric names, so Spark needs no extra pass to find
+    them; numbers are written as shortest decimal text, labels unchanged.
+    """
+    long = cells.select("run_id", "station", "metric", F.explode("cells").alias("c")).select(
+        "run_id", "station", F.col("c.date").alias("date"), "metric",
+        F.coalesce(F.col("c.value_text"), float_text(F.col("c.value_num"))).alias("value"),
+    )
+    return long.groupBy("run_id", "station", "date").pivot("metric", metrics).agg(F.first("value"))
+
+
 def horizon_align(
     responses: DataFrame, layers: DataFrame, capabilities: DataFrame, days: int = HORIZON_DAYS
 ) -> DataFrame:

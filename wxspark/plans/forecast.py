@@ -144,6 +144,12 @@ def forecast_transposed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.forecast_transposed(forecast_cells(spark, tables_dir, "depth"))
 
 
+def forecast_wide(spark: SparkSession, tables_dir: str, profile: str = "raw") -> DataFrame:
+    """The forecast by date: one row per run, station and date, one text column per metric."""
+    metrics = fx.metric_names(_t(spark, tables_dir, "fx_layers"), profile)
+    return fx.forecast_wide(forecast_cells(spark, tables_dir, profile), metrics)
+
+
 def horizon_align(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily low and high of min/max layers on each run's 16 horizon dates."""
     return fx.horizon_align(
