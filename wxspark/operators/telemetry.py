@@ -191,18 +191,22 @@ def latest_readings(distinct: DataFrame) -> DataFrame:
 
 
 def poll_health(polls: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station (known or polled): poll counts, failures, records, span and latest status."""
-    per_station = poll_records(polls).groupBy("station_id").agg(
+    """Per station (known or polled): poll counts, failures, records, span and latest status.
+
+    Poll counts and record counts are each reduced per station (map-side
+    partial aggregation) and the two small results are joined.
+    """
+    per_station = polls.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(F.col("status_code") == 200).alias("data_polls"),
         F.count_if(F.col("status_code") != 200).alias("error_polls"),
-        F.sum(F.size("records")).cast("long").alias("records"),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
         F.max_by("status_code", F.struct("polled_at", "poll_id")).alias("last_status"),
     )
+    record_counts = json_records(polls).groupBy("station_id").agg(F.count(F.lit(1)).alias("records"))
     known = stations.select("station_id", "active")
-    joined = known.join(per_station, "station_id", "full_outer")
+    joined = known.join(per_station, "station_id", "full_outer").join(record_counts, "station_id", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "station_id", "active",
