@@ -201,15 +201,18 @@ def first_in_arrival_order(clean: DataFrame) -> DataFrame:
 def latest_observations(clean: DataFrame) -> DataFrame:
     """Each named station's rows at its greatest timestamp, ties kept.
 
-    Rows are grouped by (name, timestamp) first, so a station's rows spread
-    over many tasks; the second level keeps, per name, the group with the
-    greatest timestamp (a map-side ``max_by``).
+    The latest time per name is a map-side partial aggregate (one row per
+    name); joining it back keeps the rows at that time. Adaptive execution
+    broadcasts the small side at run time, and splits a skewed name if it
+    cannot; no group of rows is ever collected into one value.
     """
-    per_time = _named(clean).groupBy("name", "obs_time").agg(
-        F.collect_list(F.struct(*CLEAN_COLUMNS)).alias("rows")
+    named = _named(clean)
+    latest = named.groupBy("name").agg(F.max("obs_time").alias("_latest"))
+    return (
+        named.join(latest, "name")
+        .filter(F.col("obs_time") == F.col("_latest"))
+        .select(*CLEAN_COLUMNS)
     )
-    latest = per_time.groupBy("name").agg(F.max_by("rows", "obs_time").alias("rows"))
-    return latest.select(F.explode("rows").alias("r")).select("r.*")
 
 
 def station_state(clean: DataFrame) -> DataFrame:
