@@ -3,14 +3,16 @@
 Polls arrive as files of poll rows (``tel_polls`` schema) in a landing folder.
 Each micro-batch decodes its polls, routes error polls to an error sink, keeps
 the earliest poll's copy of each record within the batch and appends records
-whose key the store does not hold yet (null-safe anti join, restricted to the
-days the batch touches). Writes go to ``batch=<id>`` folders with overwrite,
+whose key the store does not hold yet (null-safe anti join). The store is
+partitioned by record day, so a batch reads back only the days it touches. Writes go to ``batch=<id>`` folders with overwrite,
 so a replayed batch is idempotent. There is no watermark: late records, older
 than their poll's window or than earlier polls, are kept.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,16 +37,19 @@ def _ingest_batch(spark: SparkSession, store_dir: str):
             .select(*RECORD_KEY, F.col("f.value").alias("value"), F.col("f.poll_id").alias("first_poll_id"),
                     F.col("f.polled_at").alias("first_polled_at"), F.to_date("time").alias("day"))
         )
-        stored = spark.read.parquet(records_path).filter(F.col("batch") < batch_id)
-        days = recs.select("day").distinct()
-        known = stored.join(days, "day", "left_semi").select(*RECORD_KEY)
+        days = [r[0] for r in recs.select("day").distinct().collect()]
+        known = (
+            _read_store(spark, records_path)
+            .filter((F.col("batch") < batch_id) & F.col("day").isin(days))
+            .select(*RECORD_KEY)
+        )
         match = (
             recs["station_id"].eqNullSafe(known["station_id"])
             & recs["time"].eqNullSafe(known["time"])
             & recs["sensor"].eqNullSafe(known["sensor"])
         )
         recs = recs.join(known, match, "left_anti")
-        recs.write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
+        recs.write.mode("overwrite").partitionBy("day").parquet(f"{records_path}/batch={batch_id}")
 
     return ingest
 
@@ -55,10 +60,16 @@ _RECORD_SCHEMA = (
 )
 
 
+def _read_store(spark: SparkSession, records_path: str) -> DataFrame:
+    """The record store with its declared schema (``batch`` and ``day`` are folder keys)."""
+    return spark.read.schema(_RECORD_SCHEMA + ", batch int").parquet(records_path)
+
+
 def initialise_store(spark: SparkSession, store_dir: str) -> None:
     """Create an empty record store (idempotent), so every batch can read what came before."""
     records_path, _ = _paths(store_dir)
-    spark.createDataFrame([], _RECORD_SCHEMA).write.mode("overwrite").parquet(f"{records_path}/batch=-1")
+    empty = spark.createDataFrame([(None, None, None, None, None, None, date(1970, 1, 1))], _RECORD_SCHEMA)
+    empty.filter("station_id IS NOT NULL").write.mode("overwrite").partitionBy("day").parquet(f"{records_path}/batch=-1")
 
 
 def start_telemetry_stream(
@@ -89,7 +100,7 @@ def stored_records(spark: SparkSession, store_dir: str) -> DataFrame:
     records_path, _ = _paths(store_dir)
     first = F.min_by(F.struct("value", "first_poll_id"), F.struct("first_polled_at", "first_poll_id"))
     return (
-        spark.read.parquet(records_path)
+        _read_store(spark, records_path)
         .groupBy(*RECORD_KEY).agg(first.alias("f"))
         .select(*RECORD_KEY, F.col("f.value").alias("value"), F.col("f.first_poll_id").alias("first_poll_id"))
     )
