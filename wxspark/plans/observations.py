@@ -137,6 +137,12 @@ def obs_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- jobs that write -----------------------------------------------------------
 
+#: Schema of the written station summary, used to read it back even when it has no rows.
+SUMMARY_SCHEMA = "Station string, " + ", ".join(
+    f"{c} double" for c in ["Tmax", "Tpres", "Tmin", "HN24SWE", "HN24", "Rain24", "HS", "HSdelta", "WS", "WD", "STD"]
+)
+
+
 def _version_name() -> str:
     return "version=" + datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
 
@@ -182,7 +188,7 @@ def run_observation_report(
     ob.unparsed_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
     clean = ob.observation_clean(history, registry)
     ob.station_summary(clean).write.mode("overwrite").parquet(f"{root}/summary")
-    return spark.read.parquet(f"{root}/summary")
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{root}/summary")
 
 
 def observation_report(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
