@@ -157,3 +157,25 @@ def test_telemetry_fetch_one_refusal_leaves_others(spark):
                                 datetime(2026, 1, 1, 8), datetime(2026, 1, 1, 10), RefusingApi).collect()
     assert sorted((r.station_id, r.status_code) for r in rows) == [("bad", 401), ("good", 200)]
     assert {r.start_date for r in rows} == {"2026-01-01T08:00:00"}
+
+
+def test_station_sources_and_quarantine(spark, tmp_path):
+    from wxspark.sources.stations import read_station_csv, station_scan, stations_from_rows
+
+    path = tmp_path / "stations.csv"
+    # made-up stations, including unusable coordinates
+    path.write_text(
+        "name,x,y,wind_in,wind_out\n"
+        "Pic Brûlé (1200 m),-135.5,60.7,NE,SW\n"
+        "No Latitude,-135.5,,N,S\n"
+        "Far East,190.0,60.0,,\n"
+        "Too North,-135.0,91.0,N,S\n"
+    )
+    valid, quarantine = station_scan(read_station_csv(spark, str(path)))
+    assert [tuple(r) for r in valid.collect()] == [("Pic Brûlé (1200 m)", -135.5, 60.7, "NE", "SW")]
+    reasons = {r.name: r.reason for r in quarantine.collect()}
+    assert reasons == {
+        "No Latitude": "missing coordinate", "Far East": "longitude out of range", "Too North": "latitude out of range",
+    }
+    inline = stations_from_rows(spark, [("Inline", 10.0, float("nan"), None, None)])
+    assert station_scan(inline)[1].first().reason == "non-finite coordinate"
