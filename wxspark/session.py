@@ -27,8 +27,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A cluster names this folder; it is read from the session. Only when it is
-    unset (a local session in tests) is a fresh temporary folder taken.
+    A cluster names this folder; it is read from the session. Only a local
+    session (tests, a laptop) without one gets a fresh temporary folder; on a
+    cluster a missing setting is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -36,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="wxspark-checkpoints-")
