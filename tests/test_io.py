@@ -179,3 +179,15 @@ def test_station_sources_and_quarantine(spark, tmp_path):
     }
     inline = stations_from_rows(spark, [("Inline", 10.0, float("nan"), None, None)])
     assert station_scan(inline)[1].first().reason == "non-finite coordinate"
+
+
+def test_fetched_polls_land_and_stream(spark, tmp_path):
+    stations = spark.createDataFrame([("good",), ("bad",)], "station_id string")
+    polls = http.telemetry_fetch(stations, "http://made-up.invalid", lambda: "made-up-token",
+                                 datetime(2026, 1, 1, 8), datetime(2026, 1, 1, 10), RefusingApi)
+    assert polls.columns == [f.name for f in schemas.TEL_POLLS.fields]
+    landing, store, ckpt = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    http.land_polls(polls, landing)
+    initialise_store(spark, store)
+    start_telemetry_stream(spark, landing, store, ckpt).awaitTermination()
+    assert stored_records(spark, store).count() == 0
