@@ -81,6 +81,8 @@ def test_archive_stream_equals_batch_and_survives_restart(spark, tmp_path):
         write_export(inbox / name, cols, files[name], 1000 + i)
     start_archive_merge(spark, str(inbox), state, ckpt, files_per_batch=1).awaitTermination()
     write_export(inbox / "f3.csv", cols, files["f3.csv"], 1002)
+    # a file that arrives last but sorts first: its copies win by arrival order
+    write_export(inbox / "e0.csv", cols, [("100", "made-up", "1/1/2026", "3:00", 6.0)], 1003)
     start_archive_merge(spark, str(inbox), state, ckpt, files_per_batch=1).awaitTermination()
     streamed = ob.archive_rows(merged_history(spark, state))
 
@@ -88,6 +90,7 @@ def test_archive_stream_equals_batch_and_survives_restart(spark, tmp_path):
     batch = ob.archive_rows(ob.dedup_observations(ob.obs_union(archive, drops)))
     assert normalise([tuple(r) for r in streamed.collect()]) == normalise([tuple(r) for r in batch.collect()])
     assert streamed.count() == 5
+    assert streamed.filter("time_text = '3:00' AND station_number = '100'").first().temp_now == 6.0
 
 
 def test_telemetry_stream_keeps_first_copy_and_late_records(spark, tmp_path):
