@@ -71,7 +71,8 @@ def float_text(c: Column | str) -> Column:
     use ``e`` notation with a signed exponent of at least two digits
     (``1e-05``, ``1.5e+16``, ``5e-324``).
 
-    The digits start from Spark's own text of the double, which always reads
+    Whole numbers below 1e15 (rounded metrics) take a direct integer path.
+    Otherwise the digits start from Spark's own text of the double, which always reads
     back as the same double; on some JVMs it carries one digit more than
     needed, so one rendering with a digit fewer is tried and kept when it
     still reads back as the same double.
@@ -88,11 +89,13 @@ def float_text(c: Column | str) -> Column:
         return _let(best, lambda d: _layout(d, v < 0))
 
     x = _col(c)
+    whole = (F.abs(x) < 1e15) & (x == F.floor(x))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == float("inf"), F.lit("inf"))
         .when(x == float("-inf"), F.lit("-inf"))
+        .when(whole, F.concat(x.cast("long").cast("string"), F.lit(".0")))
         .otherwise(_let(F.when(x == 0, F.lit(0.0)).otherwise(x), render))
     )
 

@@ -451,12 +451,19 @@ def forecast_table(cells: DataFrame) -> DataFrame:
 
 
 def forecast_transposed(cells: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
-    """One row per run, station and metric; ``day_00`` .. ``day_NN`` hold each day as text."""
-    def text(i: int) -> Column:
-        c = F.get(F.col("cells"), i)
-        return F.coalesce(c["value_text"], float_text(c["value_num"])).alias(f"day_{i:02d}")
+    """One row per run, station and metric; ``day_00`` .. ``day_NN`` hold each day as text.
 
-    return cells.select("run_id", "station", "metric", "run_date", *[text(i) for i in range(days)])
+    The cells are rendered to text in one pass over the array (one copy of the
+    number-to-text expression) and then picked out by day.
+    """
+    texts = F.transform(
+        F.col("cells"), lambda c: F.coalesce(c["value_text"], float_text(c["value_num"]))
+    )
+    rendered = cells.select("run_id", "station", "metric", "run_date", texts.alias("_texts"))
+    return rendered.select(
+        "run_id", "station", "metric", "run_date",
+        *[F.get(F.col("_texts"), i).alias(f"day_{i:02d}") for i in range(days)],
+    )
 
 
 def metric_names(layers: DataFrame, profile: Profile | str = "depth") -> list[str]:
