@@ -389,6 +389,8 @@ def forecast_cells(
     if isinstance(profile, str):
         profile = PROFILES[profile]
     catalogue = _catalogue(layers)
+    if not catalogue:
+        raise ValueError("the layer catalogue is empty")
     settled = settle_samples(responses)
     per_series = series_days(settled, layers, profile)
 
@@ -402,7 +404,7 @@ def forecast_cells(
             F.lit(r["rule"]).alias("rule"),
         )
         for r in catalogue
-    ]) if catalogue else F.array().cast("array<struct<layer_id:int,layer:string,description:string,rule:string>>")
+    ])
     skeleton = (
         pairs.join(runs, "run_id", "inner")
         .select("run_id", "station", "run_date", F.explode(layer_rows).alias("l"))
@@ -421,7 +423,6 @@ def forecast_cells(
         for pos, spec in enumerate(specs):
             suffix = spec.id_suffix if profile.labels == "id" else spec.description_suffix
             base = F.col("layer") if profile.labels == "id" else F.col("description")
-
             cell = _day_cell(spec.kind)
             entries.append(F.struct(
                 F.lit(pos).alias("position"),
