@@ -152,3 +152,24 @@ def test_archive_compaction_is_idempotent(spark, small_tables, tmp_path):
     again_path = plans.write_archive(spark, first, empty_drops, str(tmp_path / "b"))
     again = plans.read_archive(spark, again_path)
     assert normalise([tuple(r) for r in first.collect()]) == normalise([tuple(r) for r in again.collect()])
+
+
+def test_qc_is_idempotent(spark, small_tables):
+    from wxspark.plans import observations as plans
+
+    projected = plans.observation_project(spark, small_tables)
+    once = ob.qc_floor_precip(ob.qc_null_out_of_range(projected))
+    twice = ob.qc_floor_precip(ob.qc_null_out_of_range(once))
+    assert normalise([tuple(r) for r in once.collect()]) == normalise([tuple(r) for r in twice.collect()])
+
+
+def test_every_station_and_metric_has_sixteen_dates(spark, small_tables):
+    from wxspark.plans import forecast
+
+    for profile in ("depth", "described", "totals", "raw"):
+        counts = forecast.forecast_table(spark, small_tables, profile).groupBy("run_id", "station", "metric").agg(
+            F.countDistinct("date").alias("dates"), F.count(F.lit(1)).alias("rows")
+        )
+        assert counts.filter("dates <> 16 OR rows <> 16").count() == 0
+        per_station = counts.groupBy("run_id", "station").count().select("count").distinct().collect()
+        assert [r[0] for r in per_station] == [29 if profile in ("totals", "raw") else 30]
