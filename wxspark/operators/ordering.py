@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from wxspark.session import checkpoint_root
 
+#: Target size of one range partition when numbering rows.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Upper bound on range partitions, which also bounds the table of per-partition counts.
+MAX_PARTITIONS = 100_000
+
+
+def partition_count(df: DataFrame) -> int:
+    """Range partitions for ``df``: the session's shuffle partitions, or more when the plan is large.
+
+    Uses Catalyst's size estimate of the optimized plan (no job runs), so the
+    partitions stay near ``TARGET_PARTITION_BYTES`` at any scale.
+    """
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(configured, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
+
 
 def with_position(df: DataFrame, order_cols: list[str], name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order of ``order_cols`` (which must be unique).
@@ -22,7 +38,7 @@ def with_position(df: DataFrame, order_cols: list[str], name: str, num_partition
     also cuts the lineage, so a lost executor never re-samples.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partition_count(df)
     cols = df.columns
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
     checkpoint_root(spark)
