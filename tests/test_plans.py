@@ -32,3 +32,12 @@ def test_plan_is_jvm_side_and_partitioned(spark, small_tables, plans, name):
     # a single-partition exchange may only feed the per-partition counts of arrival numbering
     for match in re.finditer(r"Exchange SinglePartition.*", plan):
         assert "_part" in plan[match.start(): match.start() + 600], plan
+
+
+def test_forecast_reduction_runs_on_one_exchange_of_the_responses(spark, small_tables):
+    plan = executed_plan(forecast.forecast_table_depth(spark, small_tables))
+    exchanges = [re.sub(r"#\d+L?", "", e) for e in re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)]
+    # the response log by series, the (run, station) pairs, and the small skeleton side of the final join
+    assert sorted(exchanges) == sorted([
+        "run_id, station, layer, 8", "run_id, station, 8", "run_id, station, layer, 8",
+    ]), exchanges
