@@ -92,14 +92,15 @@ def poll_records(polls: DataFrame) -> DataFrame:
     return polls.withColumn("records", records)
 
 
-def json_records(polls: DataFrame) -> DataFrame:
+def json_records(polls: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per decoded record of a successful poll, tagged with station and poll.
 
     The parsed elements are exploded directly (a list's elements, or the
     columns zipped and padded with nulls to the longest), so the per-record
     field expressions are code-generated rather than run inside lambdas.
+    Columns named in ``extra`` are carried along from the polls.
     """
-    keep = ["poll_id", "station_id", "polled_at", "start_date", "end_date"]
+    keep = ["poll_id", "station_id", "polled_at", "start_date", "end_date", *extra]
     parsed = polls.filter(F.col("status_code") == 200).select(*keep, F.try_parse_json(F.col("body")).alias("v"))
     listed = (
         parsed.select(*keep, F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("pos", "e"))
@@ -120,12 +121,17 @@ def json_records(polls: DataFrame) -> DataFrame:
 
 
 def telemetry_table(polls: DataFrame) -> DataFrame:
-    """Records with their poll time, flagged ``in_window`` when inside the poll's requested window."""
-    recs = json_records(polls)
-    start, end = local_time(F.col("start_date")), local_time(F.col("end_date"))
+    """Records with their poll time, flagged ``in_window`` when inside the poll's requested window.
+
+    The window bounds are parsed once per poll, before the records are exploded.
+    """
+    bounded = polls.withColumn("_start", local_time(F.col("start_date"))).withColumn(
+        "_end", local_time(F.col("end_date"))
+    )
+    recs = json_records(bounded, extra=("_start", "_end"))
     in_window = F.when(
         F.col("time").isNotNull(),
-        F.coalesce((F.col("time") >= start) & (F.col("time") <= end), F.lit(False)),
+        F.coalesce((F.col("time") >= F.col("_start")) & (F.col("time") <= F.col("_end")), F.lit(False)),
     )
     return recs.select("poll_id", "station_id", "pos", "time", "sensor", "value", "polled_at", in_window.alias("in_window"))
 
