@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wxspark.session import checkpoint_root
+from wxspark.session import stage
 
 #: Target size of one range partition when numbering rows.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-#: Upper bound on range partitions, which also bounds the table of per-partition counts.
-MAX_PARTITIONS = 100_000
 
 
 def partition_count(df: DataFrame) -> int:
@@ -20,7 +18,7 @@ def partition_count(df: DataFrame) -> int:
     """
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(configured, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
+    return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
 
 
 def with_position(df: DataFrame, order_cols: list[str], name: str, num_partitions: int | None = None) -> DataFrame:
@@ -30,28 +28,24 @@ def with_position(df: DataFrame, order_cols: list[str], name: str, num_partition
     partition. Each row's index inside its partition comes from
     ``monotonically_increasing_id``; partition start offsets come from
     per-partition counts, a table with one row per partition that is summed
-    in order and broadcast back. Only those counts pass through a single task.
+    in order and joined back. Only those counts pass through a single task.
 
-    Range bounds are sampled at run time, so the tagged rows are checkpointed
-    once (to the session's checkpoint folder) and both the counts and the
-    final numbering read that same materialised assignment. The checkpoint
-    also cuts the lineage, so a lost executor never re-samples.
+    Range bounds are sampled at run time, so the tagged rows are staged once
+    and both the counts and the final numbering read that same materialised
+    assignment; a lost executor never re-samples.
     """
-    spark = df.sparkSession
     n = num_partitions or partition_count(df)
     cols = df.columns
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    checkpoint_root(spark)
-    tagged = (
-        ranged.withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    tagged = stage(
+        ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()),
+        "numbering",
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start")
     )
     local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.join(F.broadcast(starts), "_part").select(
+    return tagged.join(starts, "_part").select(
         *cols, (F.col("_start") + local_index + 1).alias(name)
     )

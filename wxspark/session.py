@@ -1,10 +1,10 @@
-"""Session settings the jobs rely on, and scratch space for written tables."""
+"""Session settings the jobs rely on, and scratch space for intermediate tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job needs: UTC days for forecast dates and AQE for
 #: runtime re-planning (partition coalescing, skew splitting, broadcast
@@ -15,6 +15,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+#: Setting under which a finished command's shuffle files are deleted.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to ``spark`` and return it."""
@@ -51,3 +54,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the checkpoint root for ``label``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return it as read back.
+
+    This cuts the lineage: a lost executor rereads the table instead of
+    repeating the work, and later readers load only the columns they need. The
+    shuffle files behind the written table are released at once, and the table
+    itself is removed when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
