@@ -30,7 +30,7 @@ class TextEncoder:
     encode whole texts.
     """
 
-    def __init__(self, json_text: str, most_words: int = 300_000):
+    def __init__(self, json_text: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_str(json_text)
         self.tokenizer.encode_special_tokens = True
@@ -43,6 +43,14 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded as one text, which costs half as much as many short ones."""
+        starts = np.cumsum([0, *map(len, words)])
+        found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, dtype=self.dtype).tobytes()
+        first = np.searchsorted([begin for begin, _ in found.offsets], starts) * self.dtype.itemsize
+        return [ids[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; a null text has none."""
         if not self.by_word:
@@ -50,6 +58,11 @@ class TextEncoder:
         units = [UNIT.findall(text or "") for text in texts]
         if len(self.known) > self.most_words:
             self.known.clear()
-        new = list(set().union(*units).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        new = set().union(*units).difference(self.known)
+        # words with white space before them and none after can follow each other in a text
+        inner = [word for word in new if word[0].isspace() and not word[-1].isspace()]
+        other = list(new.difference(inner))
+        for i in range(0, len(inner), 100):
+            self.known.update(zip(inner[i : i + 100], self._encode_words(inner[i : i + 100]), strict=True))
+        self.known.update(zip(other, self._encode(other), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in units]
