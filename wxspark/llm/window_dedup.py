@@ -3,7 +3,9 @@
 Consecutive windows that share their least shingle travel together, as one string
 with the words of all of them, to the bucket of that shingle. Equal windows have
 equal shingles and so meet in one bucket, whose strings arrive sorted by document:
-a window is a repeat if the bucket has seen it in a smaller document.
+a window is a repeat if the bucket has seen it in a smaller document. Windows that
+documents of one batch share travel once, so a passage found everywhere doesn't
+fill its bucket.
 """
 
 from __future__ import annotations
@@ -17,30 +19,49 @@ from pyspark.sql import DataFrame, functions as F
 from wxspark.llm.words import minimiser_runs, shingles, text_pieces, within, words_of
 from wxspark.session import stage
 
-RUNS = "bucket long, doc_id long, at int, words binary"
+RUNS = "bucket int, doc_id long, begin int, end int, words binary"
 SPANS = "doc_id long, begin int, end int"
 #: Words of the shingles among which a window's least one is chosen.
 SHINGLE = 3
 
 
+def _joined(places: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of neighbouring places with one key."""
+    new = np.append(True, (np.diff(places) > 1) | (key[1:] != key[:-1]))[: len(places)]
+    return places[new], places[np.append(new[1:], True)[: len(places)]]
+
+
 def window_runs(documents: DataFrame, window: int) -> DataFrame:
-    """Each run of windows with one minimiser: its bucket, document, first word's number and words."""
+    """Each run of windows with one minimiser: its bucket, document, place and words.
+
+    Windows that a smaller document of the same batch holds are known to be
+    repeats. They give a row with the span of their words, ``begin`` to ``end``, and no words.
+    """
+    size = min(SHINGLE, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
+        for batch in text_pieces(batches, "text", most_bytes=8 << 20):
             words = words_of(batch.column("text"))
-            small = min(SHINGLE, window)
-            least, _ = minimiser_runs(shingles(words.codes, small), window - small + 1)
+            ids = batch.column("doc_id").to_numpy()
+            least, _ = minimiser_runs(shingles(words.codes, size), window - size + 1)
             whole = np.flatnonzero(within(words.first, window, len(least)))
-            new = np.append(True, (np.diff(whole) > 1) | (least[whole[1:]] != least[whole[:-1]]))[: len(whole)]
-            head, tail = whole[new], whole[np.append(new[1:], True)[: len(whole)]]
-            doc = np.searchsorted(words.first, head, side="right") - 1
+            doc = np.searchsorted(words.first, whole, side="right") - 1
+            _, which = np.unique(shingles(words.codes, window)[whole], return_inverse=True)
+            owner = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(owner, which, ids[doc])
+            repeat = owner[which] < ids[doc]
+            head, tail = _joined(whole[~repeat], least[whole[~repeat]])
+            known, last = _joined(whole[repeat], doc[repeat])
             data = words.data.tobytes()
             spans = zip(words.starts[head].tolist(), words.ends[tail + window - 1].tolist(), strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(least[head].view(np.int64)), batch.column("doc_id").take(pa.array(doc)), pa.array((head - words.first[doc]).astype(np.int32)), pa.array([data[a:b] for a, b in spans], pa.binary())],
-                names=["bucket", "doc_id", "at", "words"],
-            )
+            at = np.concatenate([head, known])
+            doc = np.searchsorted(words.first, at, side="right") - 1
+            begin = at - words.first[doc]
+            end = np.concatenate([np.zeros(len(head), dtype=np.int64), last - known + window + begin[len(head) :]])
+            bucket = np.concatenate([least[head] >> np.uint64(32), known.astype(np.uint64)]).astype(np.uint32).view(np.int32)
+            texts = [data[a:b] for a, b in spans] + [None] * len(known)
+            columns = [pa.array(bucket), pa.array(ids[doc]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(texts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "begin", "end", "words"])
 
     return documents.mapInArrow(cut, RUNS)
 
@@ -76,13 +97,17 @@ def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
 
             repeat = owners[which] < docs[row]
             row, at = row[repeat], at[repeat]
-            new = np.append(True, (np.diff(at) > 1) | (np.diff(row) != 0))[: len(at)]
-            head, tail = at[new], at[np.append(new[1:], True)[: len(at)]]
-            base = batch.column("at").to_numpy()[row[new]] - words.first[row[new]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[row[new]]), pa.array((head + base).astype(np.int32)), pa.array((tail + base + window).astype(np.int32))],
-                names=["doc_id", "begin", "end"],
-            )
+            head, tail = _joined(at, row)
+            row = np.searchsorted(words.first, head, side="right") - 1
+            begin, end = batch.column("begin").to_numpy(), batch.column("end").to_numpy()
+            known = np.flatnonzero(end)
+            base = begin[row] - words.first[row]
+            columns = [
+                np.concatenate([docs[row], docs[known]]),
+                np.concatenate([head + base, begin[known]]).astype(np.int32),
+                np.concatenate([tail + base + window, end[known]]).astype(np.int32),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["doc_id", "begin", "end"])
 
     runs = window_runs(documents, window)
     return runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(find, SPANS)
