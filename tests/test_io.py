@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 from datetime import date, datetime
 
@@ -12,7 +13,10 @@ from wxspark import schemas
 from wxspark.operators import observations as ob
 from wxspark.sinks.station_csv import read_station_csv, write_station_csv
 from wxspark.sources import http
-from wxspark.sources.drop_files import scan_drop_files
+from wxspark.functions.wind import sector_index
+from wxspark.operators.telemetry import local_time
+from wxspark.sources.capabilities import capabilities_scan
+from wxspark.sources.drop_files import WHOLE_FILE, headerless_files, scan_drop_files, with_path
 from wxspark.streaming.archive_merge import initialise_state, merged_history, start_archive_merge
 from wxspark.streaming.telemetry_stream import initialise_store, start_telemetry_stream, stored_records
 
@@ -194,3 +198,31 @@ def test_fetched_polls_land_and_stream(spark, tmp_path):
     initialise_store(spark, store)
     start_telemetry_stream(spark, landing, store, ckpt).awaitTermination()
     assert stored_records(spark, store).count() == 0
+
+
+def test_export_files_keep_awkward_text(spark, tmp_path):
+    # made-up export: 100 columns, the known ones last, and cells that look like headers or hold quotes and line breaks
+    header = [f"extra {i}" for i in range(97)] + [HEADERS[c] for c in ("station_number", "road_status", "temp_now")]
+    notes = ['said "ice, snow"', "two\nlines", "pressure"]
+    with open(tmp_path / "a+b c.csv", "w", newline="") as file:
+        csv.writer(file).writerows([header, *([""] * 97 + ["100", note, i] for i, note in enumerate(notes))])
+    (tmp_path / "bare.csv").write_text("1,2\n3,4\n")
+    rows = scan_drop_files(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.drop_file, r.line_no, r.road_status, r.temp_now) for r in rows] == [
+        ("a+b c.csv", i + 1, note, float(i)) for i, note in enumerate(notes)
+    ]
+    files = with_path(spark.read.format("text").options(**WHOLE_FILE).load(str(tmp_path)))
+    assert [r.drop_file for r in headerless_files(files).collect()] == ["bare.csv"]
+
+
+def test_layer_with_empty_time_dimension_keeps_others_in_place(spark):
+    # made-up capabilities document
+    layer = "<Layer><Name>{}</Name><Dimension name='time'>{}</Dimension></Layer>".format
+    xml = f"<Capability>{layer('A', '')}{layer('B', '2026-01-01/2026-01-02/PT3H')}{layer('C', '2026-02-01/2026-02-02/PT1H')}</Capability>"
+    got = {r.layer: r.time_dimension for r in capabilities_scan(spark.createDataFrame([(1, xml)], "run_id long, xml string")).collect()}
+    assert got == {"A": None, "B": "2026-01-01/2026-01-02/PT3H", "C": "2026-02-01/2026-02-02/PT1H"}
+
+
+def test_large_direction_and_long_fraction_are_values(spark):
+    row = spark.range(1).select(sector_index(F.lit(1e25)).alias("sector"), local_time(F.lit("2026-01-01T00:00:00.123456789")).alias("time")).first()
+    assert row.sector in (0, 1) and row.time == datetime(2026, 1, 1, 0, 0, 0, 123456)

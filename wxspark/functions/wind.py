@@ -22,8 +22,9 @@ def sector_index(direction: Column | str) -> Column:
     ``trunc((d + 45) / 180)`` truncated toward zero, then taken mod 2 as 0 or 1,
     so [135, 315) is 1 and 0, 134.9, 315 and 360 are 0.
     """
-    d = _col(direction)
-    return F.pmod(((d + 45.0) / 180.0).cast("long"), F.lit(2)).cast("int")
+    turns = (_col(direction) + 45.0) / 180.0
+    # stays a double, since a finite direction may exceed any integer type
+    return F.pmod(turns - turns % 1.0, F.lit(2.0)).cast("int")
 
 
 def sector_label(index: Column, wind_in: Column, wind_out: Column) -> Column:

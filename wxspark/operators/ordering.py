@@ -8,6 +8,10 @@ from wxspark.session import stage
 
 #: Target size of one range partition when numbering rows.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Most range partitions. Beyond 25 TB they outgrow the target size; sorting then spills more.
+MAX_PARTITIONS = 100_000
+#: Catalyst's estimate for a plan of unknown size is at least this.
+UNKNOWN_BYTES = 1 << 60
 
 
 def partition_count(df: DataFrame) -> int:
@@ -18,7 +22,9 @@ def partition_count(df: DataFrame) -> int:
     """
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
+    if estimate >= UNKNOWN_BYTES:
+        return configured
+    return max(configured, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
 
 
 def with_position(df: DataFrame, order_cols: list[str], name: str, num_partitions: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 #: Local timestamps in bodies and request windows: ISO date-time with an optional fraction.
-LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
 LOCAL_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 #: Default trailing window of the telemetry pull, in minutes.
@@ -25,9 +25,10 @@ RECORD_KEY = ["station_id", "time", "sensor"]
 
 
 def local_time(text: Column) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff]`` as a local (zone-less) timestamp; null otherwise."""
+    """Parse ``yyyy-MM-ddTHH:mm:ss`` with an optional fraction, cut to microseconds, as a local (zone-less) timestamp; null otherwise."""
     return F.when(
-        text.rlike(LOCAL_TIME), F.try_to_timestamp(text, F.lit(LOCAL_TIME_PATTERN)).cast("timestamp_ntz")
+        text.rlike(LOCAL_TIME),
+        F.try_to_timestamp(F.substring(text, 1, 26), F.lit(LOCAL_TIME_PATTERN)).cast("timestamp_ntz"),
     )
 
 
