@@ -5,7 +5,8 @@ with the words of all of them, to the bucket of that shingle. Equal windows have
 equal shingles and so meet in one bucket, whose strings arrive sorted by document:
 a window is a repeat if the bucket has seen it in a smaller document. Windows that
 documents of one batch share travel once, so a passage found everywhere doesn't
-fill its bucket.
+fill its bucket. Strings bound for the same task are compressed together, since
+neighbouring runs repeat each other's words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wxspark.llm.words import minimiser_runs, shingles, text_pieces, within, wor
 from wxspark.session import stage
 
 RUNS = "bucket int, doc_id long, begin int, end int, words binary"
+PACKED = "part int, runs binary"
 SPANS = "doc_id long, begin int, end int"
 #: Words of the shingles among which a window's least one is chosen.
 SHINGLE = 3
@@ -31,12 +33,34 @@ def _joined(places: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return places[new], places[np.append(new[1:], True)[: len(places)]]
 
 
+def _packed(runs: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """The runs of each part, by bucket, as one compressed Arrow stream."""
+    part = runs.column("bucket").to_numpy().view(np.uint32) % parts
+    order = np.argsort(part, kind="stable")
+    runs, part = runs.take(pa.array(order)), part[order]
+    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    streams = []
+    for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, runs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(runs.slice(low, high - low))
+        streams.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(part[bounds[:-1]].astype(np.int32)), pa.array(streams, pa.binary())], names=["part", "runs"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for runs in batch.column("runs"):
+            yield from pa.ipc.open_stream(runs.as_buffer())
+
+
 def window_runs(documents: DataFrame, window: int) -> DataFrame:
-    """Each run of windows with one minimiser: its bucket, document, place and words.
+    """Each run of windows with one minimiser: its bucket, document, place and words. A bucket lies in one partition.
 
     Windows that a smaller document of the same batch holds are known to be
     repeats. They give a row with the span of their words, ``begin`` to ``end``, and no words.
     """
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(SHINGLE, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +85,9 @@ def window_runs(documents: DataFrame, window: int) -> DataFrame:
             bucket = np.concatenate([least[head] >> np.uint64(32), known.astype(np.uint64)]).astype(np.uint32).view(np.int32)
             texts = [data[a:b] for a, b in spans] + [None] * len(known)
             columns = [pa.array(bucket), pa.array(ids[doc]), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(texts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "begin", "end", "words"])
+            yield _packed(pa.RecordBatch.from_arrays(columns, names=["bucket", "doc_id", "begin", "end", "words"]), parts)
 
-    return documents.mapInArrow(cut, RUNS)
+    return documents.mapInArrow(cut, PACKED).repartitionById(parts, "part").mapInArrow(_unpacked, RUNS)
 
 
 def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
@@ -110,7 +134,7 @@ def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["doc_id", "begin", "end"])
 
     runs = window_runs(documents, window)
-    return runs.repartition("bucket").sortWithinPartitions("bucket", "doc_id").mapInArrow(find, SPANS)
+    return runs.sortWithinPartitions("bucket", "doc_id").mapInArrow(find, SPANS)
 
 
 def remove_repeats(documents: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
