@@ -41,3 +41,9 @@ def test_forecast_reduction_runs_on_one_exchange_of_the_responses(spark, small_t
     assert sorted(exchanges) == sorted([
         "run_id, station, layer, 8", "run_id, station, 8", "run_id, station, layer, 8",
     ]), exchanges
+
+
+@pytest.mark.parametrize("name", ["obs_duplicate_conflicts", "obs_qc_counts", "station_summary", "snowpack_delta", "obs_temperature_quantiles"])
+def test_results_without_arrival_numbers_read_the_tables_alone(spark, small_tables, name):
+    read = getattr(observations, name)(spark, small_tables).inputFiles()
+    assert read and all(small_tables in path for path in read), read

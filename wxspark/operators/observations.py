@@ -1,7 +1,7 @@
 """Station observation operators: merge, deduplicate, parse, quality-check, label and summarise.
 
-Plan shape. The archive and the new drops are stacked and numbered in arrival
-order (one range exchange). Deduplication groups by the exact-text key with a
+Plan shape. The archive and the new drops are stacked, and numbered in arrival
+order (one range exchange) where the numbers are part of the result. Deduplication groups by the exact-text key with a
 map-side ``min_by``, so repeated copies collapse before the shuffle. Per-station
 summaries use two-level aggregation, first by (name, timestamp) and then by
 name, so a station that logs every minute is spread over many tasks and
@@ -26,6 +26,8 @@ CLEAN_COLUMNS = (
 PROJECT_COLUMNS = (
     ["arrival_seq", "station_number", "station_name", "date_text", "time_text"] + OBS_MEASURES + ["obs_time", "hhmm"]
 )
+#: Columns that order stacked rows by arrival.
+ARRIVAL = ["_src", "_line", "drop_file", "line_no"]
 REGISTRY_FLAGS = ["has_temp", "has_precip", "has_wind", "has_hs"]
 
 
@@ -40,12 +42,7 @@ def drop_scan(drops: DataFrame) -> DataFrame:
     return numbered.select("drop_seq", "drop_file", "line_no", *OBS_NAMES)
 
 
-def obs_union(archive: DataFrame, drops: DataFrame) -> DataFrame:
-    """Archive and drops stacked by column name, with ``arrival_seq`` in arrival order.
-
-    Arrival order is the archive by ``arch_line``, then the drops by file name
-    and line; ``arrival_seq`` is the 1-based position in that order.
-    """
+def _stacked(archive: DataFrame, drops: DataFrame) -> DataFrame:
     a = archive.select(
         F.lit(0).alias("_src"), F.col("arch_line").cast("long").alias("_line"),
         F.lit("archive").alias("source"), F.lit(None).cast("string").alias("drop_file"),
@@ -55,11 +52,28 @@ def obs_union(archive: DataFrame, drops: DataFrame) -> DataFrame:
         F.lit(1).alias("_src"), F.lit(None).cast("long").alias("_line"),
         F.lit("drop").alias("source"), "drop_file", "line_no", *OBS_NAMES,
     )
-    stacked = a.unionByName(d, allowMissingColumns=True)
-    numbered = with_position(stacked, ["_src", "_line", "drop_file", "line_no"], "arrival_seq")
+    return a.unionByName(d, allowMissingColumns=True)
+
+
+def obs_union(archive: DataFrame, drops: DataFrame) -> DataFrame:
+    """Archive and drops stacked by column name, with ``arrival_seq`` in arrival order.
+
+    Arrival order is the archive by ``arch_line``, then the drops by file name
+    and line; ``arrival_seq`` is the 1-based position in that order.
+    """
+    numbered = with_position(_stacked(archive, drops), ARRIVAL, "arrival_seq")
     return numbered.select("arrival_seq", "source", "drop_file", "line_no", *OBS_NAMES)
 
 
+def obs_arrivals(archive: DataFrame, drops: DataFrame) -> DataFrame:
+    """Archive and drops stacked, with an ``arrival_seq`` that sorts in arrival order but isn't a number.
+
+    It holds the row's source, line and file, so no row is moved or written to
+    find it. Enough for every result that compares arrivals without returning them.
+    """
+    return _stacked(archive, drops).select(F.struct(*ARRIVAL).alias("arrival_seq"), *OBS_NAMES)
+
+
 def dedup_observations(union: DataFrame) -> DataFrame:
     """The first arrival of each exact-text key (station number, date text, time text); nulls are equal."""
     first = F.min_by(F.struct("arrival_seq", *OBS_NAMES), F.col("arrival_seq"))

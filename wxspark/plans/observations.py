@@ -16,6 +16,15 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ob.obs_arrivals(_t(spark, tables_dir, "obs_archive"), _t(spark, tables_dir, "obs_drops"))
+
+
+def _unnumbered_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis table for summaries, which compare arrivals but don't return their numbers."""
+    return ob.observation_clean(ob.dedup_observations(_arrivals(spark, tables_dir)), _t(spark, tables_dir, "obs_registry"))
+
+
 def obs_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive and new drops stacked by name, numbered in arrival order."""
     return ob.obs_union(_t(spark, tables_dir, "obs_archive"), _t(spark, tables_dir, "obs_drops"))
@@ -33,7 +42,7 @@ def dedup_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def obs_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose repeated copies disagree."""
-    return ob.duplicate_conflicts(obs_union(spark, tables_dir))
+    return ob.duplicate_conflicts(_arrivals(spark, tables_dir))
 
 
 def parse_observation_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +91,7 @@ def observation_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def obs_qc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many cells each QC rule changed, per station number and column."""
-    return ob.qc_counts(observation_project(spark, tables_dir))
+    return ob.qc_counts(ob.observation_project(ob.parse_observation_time(ob.dedup_observations(_arrivals(spark, tables_dir)))))
 
 
 def sensor_filter(spark: SparkSession, tables_dir: str, flag: str = "has_wind") -> DataFrame:
@@ -107,12 +116,12 @@ def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snowpack_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in snowpack height per station."""
-    return ob.snowpack_delta(observation_clean(spark, tables_dir))
+    return ob.snowpack_delta(_unnumbered_clean(spark, tables_dir))
 
 
 def null_aware_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly precipitation at each station's latest timestamp, summed skipping missing values."""
-    return ob.null_aware_sum(observation_clean(spark, tables_dir))
+    return ob.null_aware_sum(_unnumbered_clean(spark, tables_dir))
 
 
 def first_in_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,17 +131,17 @@ def first_in_arrival_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station summary table."""
-    return ob.station_summary(observation_clean(spark, tables_dir))
+    return ob.station_summary(_unnumbered_clean(spark, tables_dir))
 
 
 def approx_station_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct reporting hours per station number."""
-    return ob.approx_station_hours(observation_clean(spark, tables_dir))
+    return ob.approx_station_hours(_unnumbered_clean(spark, tables_dir))
 
 
 def obs_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of present temperature per station."""
-    return ob.temperature_quantiles(observation_clean(spark, tables_dir))
+    return ob.temperature_quantiles(_unnumbered_clean(spark, tables_dir))
 
 
 # --- jobs that write -----------------------------------------------------------
