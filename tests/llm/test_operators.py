@@ -62,6 +62,17 @@ def test_near_duplicates_share_a_class(documents):
     assert classes == {i: 0 if i < 3 else i for i in range(11)}
 
 
+def test_near_duplicates_are_found_among_texts_that_share_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 100)
+    common, n = some_words(170, 7), 200
+    rows = []
+    for i in range(n):
+        own = [f"own{i}x{j}" for j in range(26)]
+        rows += [(i, f"{common} {' '.join(own)}"), (n + i, f"{common} {' '.join(own[:13])} changed{i} {' '.join(own[14:])}")]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i % n for i in range(2 * n)}
+
+
 def test_repeated_passages_are_cut_once(documents, texts):
     passages = suffix_dedup.repeated_passages(documents)
     spans = {(r.doc_id, r.begin, r.end) for r in passages.collect()}
