@@ -82,6 +82,23 @@ def test_repeated_passages_are_cut_once(documents, texts):
     assert all(cut[i] == texts[i][1] for i in (0, 3, 5, 6, 7, 8, 9, 10))
 
 
+def test_passages_that_end_in_a_frequent_sentence_are_found(spark):
+    sentence, rows = some_words(30, 8), []
+    for i in range(60):
+        passage = f"{some_words(30, 1000 + i)} {sentence}"
+        rows += [(100 + i + 60 * copy, f"{some_words(20, 2000 + 3 * i + copy)} {passage} {some_words(40, 3000 + 3 * i + copy)}") for copy in range(3)]
+    rows += [(i if i < 100 else 1000 + i, f"{some_words(60, 4000 + i)} {sentence} {some_words(40, 5000 + i)}") for i in range(400)]
+    got = {(r.doc_id, r.begin, r.end) for r in suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first, expected = {}, {}
+    for i, text in sorted(rows):
+        own = text.split()
+        for j in range(len(own) - 49):
+            if first.setdefault(tuple(own[j : j + 50]), i) < i:
+                expected[i] = (min(j, expected.get(i, (j, 0))[0]), j + 50)
+    assert len(expected) == 120
+    assert got == {(i, *span) for i, span in expected.items()}
+
+
 def test_benchmark_items_are_found_where_they_lie(spark, documents):
     items = spark.createDataFrame([(7, some_words(60, 2)), (8, some_words(40, 99)), (9, None), (10, "too short")], "item_id long, text string")
     found = decontaminate.contaminated_documents(documents, items)

@@ -3,7 +3,8 @@
 Suffixes are kept only where a text's words select them: at the least shingle of
 every stretch of shingles. A passage of the wanted length holds such a place near
 its beginning in every copy. Suffixes that begin with the same words are sorted
-together, neighbours are compared, and each match is extended to the left.
+together, neighbours are compared, and each match is extended to the left. What
+isn't settled by neighbours is looked up by whole windows of the wanted length.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wxspark.llm.words import minimiser_runs, shingles, text_pieces, within, words_of
+from wxspark.llm.words import BASE, minimiser_runs, mix, shingles, text_pieces, within, words_of
 from wxspark.session import stage
 
 SUFFIXES = "doc_id long, at int, suffix binary, before binary"
-MEMBERS = "doc_id long, at int, suffix binary, before binary, run long, left int, right int, other long"
-PASSAGES = "doc_id long, begin int, end int, also_in long"
+MEMBERS = "doc_id long, at int, suffix binary, before binary, run long, left int, right int, other long, sure_left int, sure_right int, most int"
+PASSAGES = "doc_id long, begin int, end int, also_in long, window long"
 #: Words of a shingle.
 SHINGLE = 4
 #: Words with which suffixes must begin alike to meet. Fewer give larger groups, more a denser selection.
@@ -81,7 +82,9 @@ def neighbour_matches(suffixes: DataFrame, least_words: int) -> DataFrame:
 
     ``left`` and ``right`` count the words, before the place and from it on, that
     neighbours of a smaller id share if they share ``least_words`` or more in all;
-    ``other`` is such a neighbour.
+    ``other`` is such a neighbour. ``sure_left`` and ``sure_right`` are what a single
+    one of them shares, and ``most`` is how many words from the place on any
+    neighbour shares; no other suffix shares more.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,26 +120,58 @@ def _members(rows: pa.RecordBatch, back: list[np.ndarray], ahead: list[np.ndarra
     smaller = [x[0].astype(bool) & (x[2] >= 0) & (x[3] < doc) for x in (back, ahead)]
     right, left = (np.maximum(*(np.where(is_smaller, x[i], 0) for is_smaller, x in zip(smaller, (back, ahead), strict=True))) for i in (1, 2))
     other = np.where(smaller[0], back[3], ahead[3])
+    whole = [np.where(is_smaller, x[1] + x[2], -1) for is_smaller, x in zip(smaller, (back, ahead), strict=True)]
+    sure = [np.where(np.maximum(*whole) < 0, 0, np.where(whole[0] >= whole[1], back[i], ahead[i])) for i in (2, 1)]
+    most = np.maximum(*(np.where(x[0].astype(bool), x[1], 0) for x in (back, ahead)))
     keep = np.flatnonzero(back[0].astype(bool) | ahead[0].astype(bool))
     if len(keep):
         own = rows.take(pa.array(keep))
         added = [pa.array(run[keep]), *(pa.array(x[keep].astype(np.int32)) for x in (left, right)), pa.array(other[keep], mask=right[keep] == 0)]
-        yield pa.RecordBatch.from_arrays([*own.columns, *added], names=["doc_id", "at", "suffix", "before", "run", "left", "right", "other"])
+        added += [pa.array(x[keep].astype(np.int32)) for x in (*sure, most)]
+        yield pa.RecordBatch.from_arrays([*own.columns, *added], names=["doc_id", "at", "suffix", "before", "run", "left", "right", "other", "sure_left", "sure_right", "most"])
+
+
+def _open_windows(batch: pa.RecordBatch, settled: list[tuple[np.ndarray, np.ndarray]], least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of ``least_words`` words about each place that others may hold: row, words before the place, and hash.
+
+    Left out are windows that one smaller document is known to hold (``settled``: words
+    shared to the left and right), so the first holder of a window always keeps it.
+    """
+    reach = least_words - PREFIX
+    (suffix, _), (before, there) = _table(batch.column("suffix"), least_words), _table(batch.column("before"), reach)
+    back = np.arange(reach + 1)
+    is_open = (back <= there.sum(axis=1)[:, None]) & (least_words - back <= batch.column("most").to_numpy()[:, None])
+    for left, right in settled:
+        is_open &= (back > left[:, None]) | (least_words - back > right[:, None])
+    row, back = np.nonzero(is_open)
+    codes = mix(np.concatenate([before[:, ::-1], suffix], axis=1).astype(np.uint64) + np.uint64(1)).ravel()
+    at, window = row * (reach + least_words) + reach - back, np.zeros(len(row), dtype=np.uint64)
+    for i in range(least_words):
+        window = window * BASE + codes[at + i]
+    return row, back, mix(window).view(np.int64)
 
 
 def first_matches(members: DataFrame, least_words: int) -> DataFrame:
-    """What each member shares with the smallest document of its run, and with its neighbours of smaller ids."""
+    """What each member shares with the smallest document of its run, and with its neighbours of smaller ids.
+
+    Rows with a ``window`` aren't matches yet, but windows that another document may hold.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             right, left = (_common(_table(batch.column(name), least_words), _table(batch.column(f"first_{name}"), least_words)) for name in ("suffix", "before"))
             doc, first, other = (batch.column(name).fill_null(0).to_numpy() for name in ("doc_id", "first_id", "other"))
             linked = (right + left >= least_words) & (first < doc)
+            settled = [(np.where(linked, left, 0), np.where(linked, right, 0)), tuple(batch.column(f"sure_{name}").to_numpy() for name in ("left", "right"))]
+            row, back, window = _open_windows(batch, settled, least_words)
             right = np.maximum(np.where(linked, right, 0), batch.column("right").to_numpy())
             left = np.maximum(np.where(linked, left, 0), batch.column("left").to_numpy())
             keep, at = right > 0, batch.column("at").to_numpy()
             columns = [doc, (at - left).astype(np.int32), (at + right).astype(np.int32), np.where(linked, first, other)]
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names=["doc_id", "begin", "end", "also_in"])
+            names = ["doc_id", "begin", "end", "also_in", "window"]
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[keep]) for x in columns), pa.nulls(int(keep.sum()), pa.int64())], names=names)
+            begin = (at[row] - back).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(begin), pa.array(begin + np.int32(least_words)), pa.nulls(len(row), pa.int64()), pa.array(window)], names=names)
 
     text = F.struct("doc_id", "suffix", "before")
     first = members.groupBy("run").agg(F.min_by(text, F.struct("doc_id", "at")).alias("first"))
@@ -159,7 +194,11 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, doc_id: str =
         raise ValueError(f"least_words must be {PREFIX + SHINGLE} or more")
     rows = documents.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))).alias("doc_id"), F.col(text).alias("text"))
     members = stage(neighbour_matches(selected_suffixes(rows, least_words), least_words), "matches")
-    repeats = first_matches(members, least_words).groupBy("doc_id", "begin", "end").agg(F.min("also_in").alias("also_in"))
+    matches = stage(first_matches(members, least_words), "windows")
+    windows = matches.where("window is not null")
+    holders = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    others = windows.join(holders, "window").where("doc_id > holder").select("doc_id", "begin", "end", F.col("holder").alias("also_in"))
+    repeats = matches.where("window is null").drop("window").union(others).groupBy("doc_id", "begin", "end").agg(F.min("also_in").alias("also_in"))
     in_text = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     islands = repeats.withColumn("new", F.coalesce(F.col("begin") > reached, F.lit(True)).cast("int")).withColumn("island", F.sum("new").over(in_text))
