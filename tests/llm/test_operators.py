@@ -138,6 +138,19 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_full_licence_texts_and_headers_are_recognised(spark):
+    texts = license_scan.full_texts()
+    gpl = "\n".join(f" * {line}".rstrip() for line in license_scan.HEADERS["GPL-3.0-or-later"].split("\n"))
+    mit = "\n".join(f"# {line}".rstrip() for line in texts["MIT"].split("\n"))
+    owner = "Copyright (c) 2020, A Made-up Owner\nAll rights reserved.\n\n"
+    code = "\n".join(f"value{i} = compute{i}(other{i})" for i in range(200))
+    rows = [(f"all/{name}/LICENSE", text, name) for name, text in texts.items()] + [(f"all/{name}/src/a.py", code, name) for name in texts]
+    rows += [("b/terms", owner + texts["BSD-3-Clause"], "BSD-3-Clause"), ("b/x.py", code, "BSD-3-Clause"), ("c/x.c", f"/*\n{gpl}\n */\n{code}", "GPL-3.0-or-later")]
+    rows += [("c/y.py", f"{mit}\n{code}", "MIT"), ("c/z.py", code, None), ("c/w.py", f"{code}\nAll rights reserved.", "proprietary")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "path string, text string, expected string"))
+    assert {r.path: r.license for r in found.collect()} == {path: name for path, _, name in rows}
+
+
 def test_longest_url_rule_wins_however_rules_are_split(spark):
     rules = [url_filter.UrlRule(*x) for x in (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"))]
     urls = ["http://a.Example.org/es/1?q", "https://example.org/en/12/3", "x://example.org/en/2", "http://example.org", "http://notexample.org/es/", "no url", None, "http://b.net/#/"]
