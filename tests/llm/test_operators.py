@@ -106,6 +106,18 @@ def test_benchmark_items_are_found_where_they_lie(spark, documents):
     assert decontaminate.contaminated_documents(documents, items.limit(0)).count() == 0
 
 
+def found_items(spark, texts: list[str], items: list[str], **options) -> set[tuple]:
+    documents, benchmark = (spark.createDataFrame(list(enumerate(x)), f"{name} long, text string") for x, name in ((texts, "doc_id"), (items, "item_id")))
+    return {(r.doc_id, r.item_id) for r in decontaminate.contaminated_documents(documents, benchmark, **options).collect()}
+
+
+def test_changed_copies_of_repeated_items_are_found(spark):
+    item = some_words(59, 20).split()
+    changed = " ".join([*item[:29], "changed", *item[30:]])
+    for items_at_once in (1, 10):
+        assert found_items(spark, [changed], [" ".join(item)] * 2, items_at_once=items_at_once) == {(0, 0), (0, 1)}
+
+
 def test_fingerprints_within_radius_are_all_candidates():
     rng = np.random.default_rng(3)
     items = decontaminate.Items(20, list(range(50)), rng.integers(0, 1 << 63, (50, 20), dtype=np.uint64), 5, radius=11)

@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, functions as F
 
-from wxspark.llm.words import shingles, text_pieces, within, words_of
+from wxspark.llm.words import BASE, mix, shingles, text_pieces, within, words_of
+from wxspark.session import stage
 
 FOUND = "doc_id long, item_id long, begin int, end int, similarity double"
 BLOCKS, BLOCK_BITS = 4, 16
@@ -78,7 +79,27 @@ def weighted_similarity(a: Counter, b: Counter, weight: dict[int, float]) -> flo
     return shared / (sum(n * weight.get(x, 1.0) for some in (a, b) for x, n in some.items()) - shared)
 
 
-def _find(documents: DataFrame, items: list[Row], k: int, similarity: float, radius: int) -> DataFrame:
+def greater_similarity(a: Counter, b: Counter, weight: dict[int, float]) -> float:
+    """The plain or the weighted similarity, whichever is greater."""
+    return max(weighted_similarity(a, b, {}), weighted_similarity(a, b, weight))
+
+
+def common_shingles(texts: DataFrame, k: int) -> DataFrame:
+    """Shingles that several different texts have, and how many; texts with the same words are one."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_pieces(batches, "text"):
+            words = words_of(batch.column("text"))
+            for a, b in zip(words.first[:-1], words.first[1:], strict=True):
+                own = np.unique(shingles(words.codes[a:b], k))
+                content = np.bitwise_xor.reduce(mix(words.codes[a:b] + np.arange(b - a, dtype=np.uint64) * BASE)) if b > a else np.uint64(0)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (own, np.full(len(own), content))], names=["shingle", "content"])
+
+    pairs = texts.select("text").mapInArrow(work, "shingle long, content long").distinct()
+    return pairs.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+
+
+def _find(documents: DataFrame, items: list[Row], common: DataFrame, k: int, similarity: float, radius: int) -> DataFrame:
     words = words_of(pa.array([item.text for item in items], pa.string()))
     by_size: dict[int, list[int]] = {}
     for i, size in enumerate(np.diff(words.first).tolist()):
@@ -86,8 +107,9 @@ def _find(documents: DataFrame, items: list[Row], k: int, similarity: float, rad
             by_size.setdefault(size, []).append(i)
     codes = [words.codes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     groups = [Items(size, [items[i].item_id for i in some], [codes[i] for i in some], k, radius) for size, some in sorted(by_size.items())]
-    holders = Counter(x for group in groups for own in group.shingles for x in own)
-    weight = {x: 1 / n for x, n in holders.items()}  # wording that many items share says less
+    holders = {x for group in groups for own in group.shingles for x in own}
+    shared = ((row.shingle % (1 << 64), row.texts) for row in common.toLocalIterator())
+    weight = {x: 1 / n for x, n in shared if x in holders}  # wording that many items share says less
     known = np.array(sorted(holders), dtype=np.uint64)
     sieve = np.zeros(SIEVE, dtype=bool)
     sieve[known % np.uint64(SIEVE)] = True
@@ -113,7 +135,7 @@ def _find(documents: DataFrame, items: list[Row], k: int, similarity: float, rad
                 for window, item in group.candidates(fingerprints(sums, np.searchsorted(near, starts), group.size)):
                     begin = int(starts[window])
                     own = Counter(code[begin : begin + group.size - k + 1].tolist())
-                    score = weighted_similarity(own, group.shingles[item], weight)
+                    score = greater_similarity(own, group.shingles[item], weight)
                     key = int(np.searchsorted(text.first, begin, side="right")) - 1, group.ids[item]
                     if score >= similarity and score > best.get(key, (0.0,))[0]:
                         best[key] = score, begin - int(text.first[key[0]]), group.size
@@ -134,15 +156,16 @@ def contaminated_documents(
     """The benchmark items that documents hold: ``doc_id``, ``item_id``, words ``begin`` to ``end`` and ``similarity``.
 
     A document holds an item if a window of as many words has shingles of ``k``
-    words alike to ``similarity`` or more, by weighted Jaccard; the best window
-    counts. A shingle weighs less the more items have it. Items go to the tasks ``items_at_once`` at a time, each time
+    words alike to ``similarity`` or more, by plain or weighted Jaccard; the best window
+    counts. A shingle weighs less the more different items of the benchmark have it. Items go to the tasks ``items_at_once`` at a time, each time
     over all documents, so a task's memory is bounded for any benchmark. Null
     texts hold nothing, and items of fewer than ``k`` words are held by nothing.
     Repeated documents and items are reported for each id once for each row.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).toLocalIterator()
+    common = stage(common_shingles(benchmark.select(F.col(item_text).alias("text")), k), "common-shingles")
     found = []
     while block := list(islice(items, items_at_once)):
-        found.append(_find(rows, block, k, similarity, radius))
+        found.append(_find(rows, block, common, k, similarity, radius))
     return reduce(DataFrame.unionAll, found) if found else documents.sparkSession.createDataFrame([], FOUND)
