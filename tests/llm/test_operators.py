@@ -118,6 +118,11 @@ def test_changed_copies_of_repeated_items_are_found(spark):
         assert found_items(spark, [changed], [" ".join(item)] * 2, items_at_once=items_at_once) == {(0, 0), (0, 1)}
 
 
+def test_documents_shorter_than_an_item_are_compared(spark):
+    item = some_words(59, 21)
+    assert found_items(spark, [item.rsplit(" ", 1)[0], " ".join(item.split()[:30])], [item]) == {(0, 0)}
+
+
 def test_fingerprints_within_radius_are_all_candidates():
     rng = np.random.default_rng(3)
     items = decontaminate.Items(20, list(range(50)), rng.integers(0, 1 << 63, (50, 20), dtype=np.uint64), 5, radius=11)

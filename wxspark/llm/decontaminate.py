@@ -4,7 +4,9 @@ A window's fingerprint has a bit for each bit of its words' codes: whether most
 words have it set. Windows and items whose fingerprints differ in at most
 ``radius`` bits are candidates. If two 64-bit fingerprints do, one of their four
 16-bit blocks differs in at most a quarter of that, so looking up each block among
-the near values of all items finds every one of them. Weighted shingles then decide.
+the near values of all items finds every one of them. Fingerprints miss some copies
+that lack an item's beginning or end, and texts shorter than the item. Those are found
+by the item's rarest shingles, one of which every copy has. Shingles then decide.
 """
 
 from __future__ import annotations
@@ -84,6 +86,48 @@ def greater_similarity(a: Counter, b: Counter, weight: dict[int, float]) -> floa
     return max(weighted_similarity(a, b, {}), weighted_similarity(a, b, weight))
 
 
+class RareShingles:
+    """Items by their rarest shingles: so many of each that no text alike to ``similarity`` lacks them all."""
+
+    def __init__(self, groups: list[Items], weight: dict[int, float], similarity: float):
+        self.weight, self.similarity, self.items, found = weight, similarity, [], []
+        for group in groups:
+            for item_id, own in zip(group.ids, group.shingles, strict=True):
+                codes = sorted(own)
+                weights = np.array([weight.get(x, 1.0) for x in codes])
+                number, whole = own.total(), sum(n * weight.get(x, 1.0) for x, n in own.items())
+                count = heavy = 0.0
+                for x in sorted(codes, key=lambda x: (-weight.get(x, 1.0), x)):
+                    found.append((x, len(self.items)))
+                    count, heavy = count + own[x], heavy + own[x] * weight.get(x, 1.0)
+                    if count > (1 - similarity) * number + 1e-6 and heavy > (1 - similarity) * whole + 1e-6:
+                        break
+                self.items.append((item_id, group.size, own, np.array(codes, dtype=np.uint64), weights, number, whole))
+        found.sort()
+        self.codes, self.holder = np.array([x for x, _ in found], dtype=np.uint64), np.array([i for _, i in found], dtype=np.int64)
+
+    def candidates(self, codes: np.ndarray, doc: np.ndarray) -> list[tuple[int, int]]:
+        """Pairs of a document and an item that share a rare shingle."""
+        low, high = np.searchsorted(self.codes, codes, side="left"), np.searchsorted(self.codes, codes, side="right")
+        n = high - low
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+        pairs = np.unique(np.repeat(doc, n) * len(self.items) + self.holder[place])
+        return list(zip((pairs // len(self.items)).tolist(), (pairs % len(self.items)).tolist(), strict=True))
+
+    def best_window(self, item: int, text: np.ndarray, k: int) -> tuple[float, int, int]:
+        """Similarity, first word and size of the best window in a text's shingles; a text shorter than the item is one window."""
+        _, size, own, codes, weights, number, whole = self.items[item]
+        n = min(size - k + 1, len(text))
+        at = np.minimum(np.searchsorted(codes, text), len(codes) - 1)
+        known = codes[at] == text
+        count, heavy = (np.concatenate([[0], np.cumsum(x)]) for x in (known, np.where(known, weights[at], 0)))
+        # a window can't share more than all of its shingles that the item has
+        may = (count[n:] - count[:-n] >= self.similarity * number - 1e-6) | (heavy[n:] - heavy[:-n] >= self.similarity * whole - 1e-6)
+        scores = [(greater_similarity(Counter(text[a : a + n].tolist()), own, self.weight), -a) for a in np.flatnonzero(may).tolist()]
+        score, begin = max(scores, default=(0.0, 0))
+        return score, -begin, n + k - 1
+
+
 def common_shingles(texts: DataFrame, k: int) -> DataFrame:
     """Shingles that several different texts have, and how many; texts with the same words are one."""
 
@@ -110,6 +154,7 @@ def _find(documents: DataFrame, items: list[Row], common: DataFrame, k: int, sim
     holders = {x for group in groups for own in group.shingles for x in own}
     shared = ((row.shingle % (1 << 64), row.texts) for row in common.toLocalIterator())
     weight = {x: 1 / n for x, n in shared if x in holders}  # wording that many items share says less
+    rare = RareShingles(groups, weight, similarity)
     known = np.array(sorted(holders), dtype=np.uint64)
     sieve = np.zeros(SIEVE, dtype=bool)
     sieve[known % np.uint64(SIEVE)] = True
@@ -139,6 +184,12 @@ def _find(documents: DataFrame, items: list[Row], common: DataFrame, k: int, sim
                     key = int(np.searchsorted(text.first, begin, side="right")) - 1, group.ids[item]
                     if score >= similarity and score > best.get(key, (0.0,))[0]:
                         best[key] = score, begin - int(text.first[key[0]]), group.size
+            for d, item in rare.candidates(code[hits], doc):
+                key = d, rare.items[item][0]
+                if best.get(key, (0.0,))[0] < 1:
+                    score, begin, size = rare.best_window(item, code[text.first[d] : text.first[d + 1] - k + 1], k)
+                    if score >= similarity and score > best.get(key, (0.0,))[0]:
+                        best[key] = score, begin, size
             ids = batch.column("doc_id").to_pylist()
             rows = [(ids[doc], item, begin, begin + size, score) for (doc, item), (score, begin, size) in best.items()]
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +208,7 @@ def contaminated_documents(
 
     A document holds an item if a window of as many words has shingles of ``k``
     words alike to ``similarity`` or more, by plain or weighted Jaccard; the best window
-    counts. A shingle weighs less the more different items of the benchmark have it. Items go to the tasks ``items_at_once`` at a time, each time
+    counts. A document shorter than the item is compared as a whole. A shingle weighs less the more different items of the benchmark have it. Items go to the tasks ``items_at_once`` at a time, each time
     over all documents, so a task's memory is bounded for any benchmark. Null
     texts hold nothing, and items of fewer than ``k`` words are held by nothing.
     Repeated documents and items are reported for each id once for each row.
