@@ -123,6 +123,18 @@ def test_documents_shorter_than_an_item_are_compared(spark):
     assert found_items(spark, [item.rsplit(" ", 1)[0], " ".join(item.split()[:30])], [item]) == {(0, 0)}
 
 
+def test_all_copies_without_an_end_are_found_down_to_the_least_similarity(spark):
+    items, texts = [], []
+    for i in range(900):
+        size = 30 + i % 30
+        item = [f"w{x}" for x in random.Random(i).sample(range(100_000), size)]
+        lost = (size - 4) // 9  # of n shingles n / 9 may differ: (n - n / 9) / (n + n / 9) = 0.8
+        around = [f"x{i}y{j}" for j in range(40 + lost)]
+        items.append(" ".join(item))
+        texts.append(" ".join([*around[:20], *item[: size - lost], *around[20:]] if i % 2 else [*around[:20], *item[lost:], *around[20:]]))
+    assert found_items(spark, texts, items) == {(i, i) for i in range(len(items))}
+
+
 def test_fingerprints_within_radius_are_all_candidates():
     rng = np.random.default_rng(3)
     items = decontaminate.Items(20, list(range(50)), rng.integers(0, 1 << 63, (50, 20), dtype=np.uint64), 5, radius=11)
