@@ -237,6 +237,15 @@ def test_packing_places_every_token_once(documents, texts):
             at += p.length
 
 
+def test_small_sources_named_in_shares_keep_their_share(spark):
+    rows = [(i, some_words(300, 6000 + i), "large" if i < 20 else "small" if i < 22 else "other") for i in range(30)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    tokenizer = tokenizer_json("byte_bpe_50k.json")
+    total = sum(p.length for p in packing.pack(documents, tokenizer, end_id=1).where("source != 'small'").collect())
+    pieces = packing.pack(documents, tokenizer, end_id=1, length=1024, grain=32, queues=2, shares={"small": total}).collect()
+    assert abs(sum(p.length for p in pieces if p.sequence_id == 0 and p.source == "small") - 512) <= 64
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     tokenizer = tokenizer_json("byte_bpe_50k.json")

@@ -91,9 +91,9 @@ def pack(
     and only the last sequence may be short. While no source has run out, each
     sequence holds a source's share within about two grains, and so do all sequences up to
     it together. ``shares`` gives sources' weights, by default their tokens;
-    sources without a weight keep that default's scale. The ``queues - 1`` largest
-    sources have queues of their own and the others share one, which bounds the
-    schedule each task receives. A null text is the end id alone; null and empty
+    sources without a weight keep that default's scale. Sources named in ``shares``
+    have queues of their own, and so have the largest others up to ``queues - 1`` in
+    all; the rest share one, which bounds the schedule each task receives. A null text is the end id alone; null and empty
     sources are one. Repeated rows are packed as often as they occur.
     """
     width = TextEncoder(tokenizer).dtype.itemsize
@@ -102,7 +102,8 @@ def pack(
 
     parts = tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("tokens"))
     sources = parts.groupBy("source").agg(F.sum("tokens").alias("tokens"))
-    largest = sources.orderBy(F.desc("tokens"), "source").limit(queues - 1).collect()
+    named = list(shares or {})
+    largest = sources.orderBy(F.col("source").isin(named).desc(), F.desc("tokens"), "source").limit(max(queues - 1, len(named))).collect()
     rest = sources.agg(F.sum("tokens")).first()[0] or 0
     sizes = [row.tokens for row in largest]
     weights = [(shares or {}).get(row.source, row.tokens) for row in largest]
