@@ -9,11 +9,12 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wxspark.llm import (
     decontaminate, license_scan, near_dedup, packing, perfect_hash, quality_rules, sharding, suffix_dedup, token_store, url_filter, window_dedup,
 )
-from wxspark.llm.tokens import TextEncoder, tokenizer_json
+from wxspark.llm.tokens import tokenizer_json
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 WORDS = [f"{a}{b}" for a in "bcdfglmn" for b in ("a", "eta", "o", "ilu", "ü")]
@@ -208,7 +209,7 @@ def test_perfect_hash_finds_its_keys_only():
 
 def test_token_store_round_trip(spark, documents, texts, tmp_path):
     tokenizer = tokenizer_json("word_bpe_49k.json")
-    plain, at = TextEncoder(tokenizer).tokenizer, 0
+    plain, at = Tokenizer.from_str(tokenizer), 0
     twice = documents.union(spark.createDataFrame([(1, "again", None, None), (None, "no key", None, None)], SCHEMA))
     token_store.write_token_store(twice, str(tmp_path / "store"), tokenizer, end_id=2)
     got = token_store.read_token_store(twice.union(spark.createDataFrame([(99, "", "", "")], SCHEMA)), str(tmp_path / "store")).collect()
@@ -222,7 +223,7 @@ def test_token_store_round_trip(spark, documents, texts, tmp_path):
 
 def test_packing_places_every_token_once(documents, texts):
     tokenizer = tokenizer_json("byte_bpe_50k.json")
-    plain = TextEncoder(tokenizer).tokenizer
+    plain = Tokenizer.from_str(tokenizer)
     for queues in (256, 2):
         pieces = packing.pack(documents, tokenizer, end_id=1, length=256, grain=32, queues=queues).collect()
         ids = {i: b"" for i, *_ in texts}

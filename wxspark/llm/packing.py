@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wxspark.llm.tokens import TextEncoder
+from wxspark.llm.tokens import binary_column, shared_encoder
 from wxspark.llm.words import text_pieces
 from wxspark.session import stage
 
@@ -55,16 +55,15 @@ def tokenize(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Every document's ids with the end id, and the tokens before it in its task's part of its source."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        encoder, part, seen = shared_encoder(tokenizer), TaskContext.get().partitionId(), defaultdict(int)
         for batch in text_pieces(batches, "text"):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
-            sizes, before = [len(x) // encoder.dtype.itemsize for x in ids], []
-            for source, size in zip(batch.column("source").to_pylist(), sizes, strict=True):
+            ids, bounds = encoder.encode(batch.column("text"), end_id)
+            sizes, before = np.diff(bounds), []
+            for source, size in zip(batch.column("source").to_pylist(), sizes.tolist(), strict=True):
                 before.append(seen[source])
                 seen[source] += size
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"), pa.array([part] * len(ids), pa.int32()), pa.array(before, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary())],
+                [batch.column("doc_id"), batch.column("source"), pa.array([part] * len(sizes), pa.int32()), pa.array(before, pa.int64()), pa.array(sizes), binary_column(ids, bounds)],
                 names=["doc_id", "source", "part", "before", "n_tokens", "ids"],
             )
 
@@ -96,7 +95,7 @@ def pack(
     all; the rest share one, which bounds the schedule each task receives. A null text is the end id alone; null and empty
     sources are one. Repeated rows are packed as often as they occur.
     """
-    width = TextEncoder(tokenizer).dtype.itemsize
+    width = shared_encoder(tokenizer).dtype.itemsize
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), F.col(text).alias("text"))
     tokens = stage(tokenize(rows, tokenizer, end_id), "tokens")
 
@@ -114,11 +113,13 @@ def pack(
 
     own = documents.sparkSession.createDataFrame([(row.source, i) for i, row in enumerate(largest)], "source string, queue int")
     in_queue = Window.partitionBy("queue").orderBy("part", "source")
-    offsets = (
+    # written first, so that its size is known and a small table is sent to the tokens
+    offsets = stage(
         parts.join(F.broadcast(own), "source", "left")
         .withColumn("queue", F.coalesce("queue", F.lit(len(largest))))
         .withColumn("first", F.sum("tokens").over(in_queue) - F.col("tokens"))
-        .select("source", "part", "queue", "first")
+        .select("source", "part", "queue", "first"),
+        "offsets",
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from wxspark.llm import decontaminate, license_scan, near_dedup, packing, quality_rules, sharding, suffix_dedup, token_store, url_filter, window_dedup
+from wxspark.llm import decontaminate, filter_audit, fit_packing, license_scan, near_dedup, packing, quality_rules, sharding, suffix_dedup, token_store, url_filter, window_dedup
 from wxspark.llm.tokens import tokenizer_json
 from wxspark.session import prepare, scratch_path, stage
 
@@ -97,3 +97,30 @@ def document_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near-duplicates, named by its smallest id."""
     return near_dedup.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def fitted_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few sequences of 1024 tokens as possible: where each piece lies, and its ids' checksum."""
+    pieces = fit_packing.pack_whole(read(spark, tables_dir, "documents"), tokenizer_json("byte_bpe_50k.json"), end_id=2)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source in every order, with the good and toxic documents lost.
+
+    A: under 50 words. B: under 65 % different words. C: over 5 % capitals. D: holds a
+    symbol of ``#$%&*|``. E: a copy of a document with a smaller id.
+    """
+    measured = filter_audit.measure(read(spark, tables_dir, "documents").select("doc_id", "text", "source"))
+    labels = read(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    filters = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_different") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_chars"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_audit.audit(measured.join(labels, "id", "left"), F.col("row.source"), filters, losses)

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from wxspark.llm import perfect_hash
-from wxspark.llm.tokens import TextEncoder
+from wxspark.llm.tokens import shared_encoder
 from wxspark.llm.words import text_pieces
 
 SHARDS = "ids string, index string, first_key long, last_key long, records long, n_ids long"
@@ -43,19 +43,18 @@ def write_token_store(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name = TextEncoder(tokenizer), f"{folder}/{uuid.uuid4().hex}"
-        end = np.array([end_id], dtype=encoder.dtype).tobytes()
+        encoder, name = shared_encoder(tokenizer), f"{folder}/{uuid.uuid4().hex}"
         keys, sizes = [], []
         system, path = _open(name)
         with system.open_output_stream(f"{path}.ids") as file:
             for batch in text_pieces(batches, "text"):
                 keys.append(batch.column(0).to_numpy())
-                encoded = [ids + end for ids in encoder.encode(batch.column(1).to_pylist())]
-                sizes += [len(ids) // encoder.dtype.itemsize for ids in encoded]
-                file.write(b"".join(encoded))
+                ids, bounds = encoder.encode(batch.column(1), end_id)
+                sizes.append(np.diff(bounds))
+                file.write(ids)
         if not keys:
             return
-        all_keys, starts = np.concatenate(keys), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        all_keys, starts = np.concatenate(keys), np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
         different, first = np.unique(all_keys, return_index=True)
         index = perfect_hash.build(different)
         record = np.empty((len(different), 2), dtype=np.int64)

@@ -62,14 +62,18 @@ def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return codes
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of each text; a null text has none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in turn, and where each begins and ends; a null text is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.empty(0, dtype=np.uint8)
-    low, bounds = int(bounds[0]), bounds - bounds[0]
-    data = data[low : low + int(bounds[-1])]
+    return data[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def words_of(texts: pa.Array) -> Words:
+    """The words of each text; a null text has none."""
+    data, bounds = text_bytes(texts)
     space = np.ones(len(data) + 2, dtype=bool)
     space[1:-1] = SPACES[data]
     start = space[:-2] & ~space[1:-1]
