@@ -75,13 +75,13 @@ def fractional(pieces: np.ndarray, steps: int, rate: float) -> tuple[np.ndarray,
                 own = np.flatnonzero(row)
                 placed[own] += amounts[i] * row[own]
         used.append(amounts[amounts > 0])
-        found.append(counts[amounts > 0])
+        found.append(counts[amounts > 0].astype(np.min_scalar_type(length)))
     counts = np.concatenate(found)
     _, first, which = np.unique(counts @ np.random.default_rng(0).random(length + 1), return_index=True, return_inverse=True)
     return np.bincount(which, np.concatenate(used)), counts[first]
 
 
-def plan(pieces: np.ndarray, steps: int = 60, rate: float = 0.01) -> Plan:
+def plan(pieces: np.ndarray, steps: int = 40, rate: float = 0.01) -> Plan:
     """Sequences that hold ``pieces[l]`` pieces of each length ``l`` up to ``len(pieces) - 1``.
 
     More ``steps`` come closer to the program's optimum; ``rate`` is how fast a length
@@ -91,9 +91,10 @@ def plan(pieces: np.ndarray, steps: int = 60, rate: float = 0.01) -> Plan:
     left, repeats, used = pieces.astype(np.int64), [], []
     amounts, counts = fractional(pieces, steps, rate) if left.any() else (np.empty(0), np.empty((0, length + 1), np.int64))
     for i in np.argsort(-amounts):
-        own = np.flatnonzero(counts[i])
-        if n := min(int(amounts[i]), (left[own] // counts[i][own]).min()):
-            left[own] -= n * counts[i][own]
+        row = counts[i].astype(np.int64)
+        own = np.flatnonzero(row)
+        if n := min(int(amounts[i]), (left[own] // row[own]).min()):
+            left[own] -= n * row[own]
             repeats.append(n)
             used.append(counts[i])
     while left.any():
@@ -106,5 +107,5 @@ def plan(pieces: np.ndarray, steps: int = 60, rate: float = 0.01) -> Plan:
         own = np.flatnonzero(row)
         repeats.append((left[own] // row[own]).min())
         left[own] -= repeats[-1] * row[own]
-        used.append(row)
-    return Plan(np.array(repeats, dtype=np.int64), np.array(used, dtype=np.int64).reshape(-1, length + 1))
+        used.append(row.astype(counts.dtype))
+    return Plan(np.array(repeats, dtype=np.int64), np.array(used, dtype=counts.dtype).reshape(-1, length + 1))

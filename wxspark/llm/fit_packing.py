@@ -28,7 +28,7 @@ class Places:
 
     def __init__(self, filled: Plan):
         config, size = np.nonzero(filled.counts)
-        own = filled.counts[config, size]
+        own = filled.counts[config, size].astype(np.int64)
         held = np.cumsum(filled.counts * np.arange(filled.counts.shape[1]), axis=1)[config, size] - own * size
         order = np.lexsort((config, size))
         self.size, self.own, self.held = size[order], own[order], held[order]
