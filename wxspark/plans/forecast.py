@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wxspark.catalog import PROFILES
 from wxspark.operators import forecast as fx
 from wxspark.operators import requests as rq
+from wxspark.session import scratch_path
+from wxspark.sinks.station_csv import read_dated_csv, read_station_csv, write_dated_csv, write_station_csv
 from wxspark.sources.capabilities import capabilities_scan as scan_capabilities
 from wxspark.sources.stations import station_scan
 from wxspark.sources.tables import read_table
@@ -238,10 +240,15 @@ def forecast_csv_sink(spark: SparkSession, tables_dir: str, folder: str | None =
 
     Without ``folder``, a fresh folder under the session's checkpoint root is used.
     """
-    from wxspark.session import scratch_path
-    from wxspark.sinks.station_csv import read_station_csv, write_station_csv
-
     target = folder or scratch_path(spark, "forecast-csv")
     transposed = forecast_transposed(spark, tables_dir)
     write_station_csv(transposed, target, _t(spark, tables_dir, "fx_capabilities"))
     return read_station_csv(spark, target)
+
+
+def forecast_csv_by_date(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the raw-profile forecast as one CSV per station, a line per date, and read it back."""
+    target = folder or scratch_path(spark, "forecast-by-date")
+    metrics = fx.metric_names(_t(spark, tables_dir, "fx_layers"), "raw")
+    write_dated_csv(forecast_wide(spark, tables_dir, "raw"), target, _t(spark, tables_dir, "fx_capabilities"), metrics)
+    return read_dated_csv(spark, target)

@@ -1,16 +1,11 @@
-"""One CSV file per station, each later write replacing that station's file only."""
+"""Forecasts and telemetry as one CSV file per station, each later write replacing that station's file only."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wxspark.catalog import HORIZON_DAYS
-from wxspark.session import checkpoint_root
-
-#: Name of the partition folder key that carries the station name.
-STATION_KEY = "station"
+from wxspark.sinks.named_csv import read_named_csv, write_named_csv
 
 
 def _day_columns(days: int) -> list[str]:
@@ -27,56 +22,77 @@ def latest_run_per_station(transposed: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def write_station_csv(transposed: DataFrame, folder: str, runs: DataFrame, days: int = HORIZON_DAYS) -> None:
-    """Write each station's transposed forecast as ``<folder>/station=<name>/part-*.csv``.
-
-    ``transposed`` has ``run_id, station, metric, run_date, day_00..`` and
-    ``runs`` has ``run_id, fetched_at``. Runs take effect in ``fetched_at``
-    order, so each station's file ends up holding its latest run and only
-    that run is written. The header is ``metric`` and the run's dates
-    (yyyy-MM-dd). Dynamic partition overwrite replaces exactly the stations
-    written and leaves other stations' files untouched. One write is issued
-    per distinct run date among the files, since the header depends on it;
-    that short list of dates is read on the driver. The chosen rows are
-    checkpointed once so the per-date writes do not recompute the forecast.
+    """Write each station's transposed forecast as ``<folder>/<station>.csv``.
+
+    ``transposed`` has ``run_id, station, metric, run_date, day_00..`` and ``runs``
+    has ``run_id, fetched_at``. Runs take effect in ``fetched_at`` order, so each
+    station's file ends up holding its latest run and only that run is written. The
+    header is ``metric`` and the run's dates (yyyy-MM-dd). Other stations' files stay.
     """
-    checkpoint_root(transposed.sparkSession)
-    chosen = latest_run_per_station(transposed, runs).checkpoint(eager=True)
-    dates = [r["run_date"] for r in chosen.select("run_date").distinct().orderBy("run_date").collect()]
-    for run_date in dates:
-        named_days = [
-            F.col(c).alias((run_date + timedelta(days=i)).isoformat()) for i, c in enumerate(_day_columns(days))
-        ]
-        rows = chosen.filter(F.col("run_date") == F.lit(run_date)).select(STATION_KEY, "metric", *named_days)
-        (
-            rows.repartition(STATION_KEY)
-            .sortWithinPartitions(STATION_KEY, "metric")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("header", True)
-            .partitionBy(STATION_KEY)
-            .csv(folder)
-        )
-
-
-def read_station_csv(spark: SparkSession, folder: str, days: int = HORIZON_DAYS) -> DataFrame:
-    """Read the folder back: one row per station, metric and date of its file; empty cells are null.
-
-    Every file carries its own header of dates, so lines are read as plain
-    text columns and each data line is paired with its file's header line.
+    dates = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.date_add("run_date", i).cast("string"))
+    lines = latest_run_per_station(transposed, runs).select(
+        F.col("station").alias("name"), "metric",
+        F.concat(F.array(F.lit("metric")), dates).alias("header"), F.array("metric", *_day_columns(days)).alias("cells"),
+    )
+    write_named_csv(lines, folder, ["metric"])
+
+
+def read_station_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the folder back: one row per station, metric and date of its file; empty cells are null."""
+    return _cells(read_named_csv(spark, folder)).select(
+        "station", F.col("line").alias("metric"), F.to_date("column").alias("date"), "value"
+    )
+
+
+def write_dated_csv(wide: DataFrame, folder: str, runs: DataFrame, metrics: list[str]) -> None:
+    """Write each station's forecast with a line per date and a column for each of ``metrics``.
+
+    ``wide`` has ``run_id, station, date`` and a text column per metric. As with
+    :func:`write_station_csv`, a station's file holds its latest run.
     """
-    cols = [f"c{i}" for i in range(days + 1)]
-    schema = ", ".join(f"{c} string" for c in cols) + f", {STATION_KEY} string"
-    raw = (
-        spark.read.schema(schema).option("header", False).csv(folder)
-        .withColumn("_file", F.col("_metadata.file_path"))
+    lines = latest_run_per_station(wide, runs).select(
+        F.col("station").alias("name"), "date",
+        F.lit(["date", *metrics]).alias("header"), F.array(F.col("date").cast("string"), *(F.col(f"`{name}`") for name in metrics)).alias("cells"),
     )
-    is_header = F.col("c0") == "metric"
-    headers = raw.filter(is_header).select("_file", F.array(*[F.col(c) for c in cols[1:]]).alias("_dates"))
-    data = raw.filter(~is_header).select(
-        "_file", STATION_KEY, F.col("c0").alias("metric"), F.array(*[F.col(c) for c in cols[1:]]).alias("_cells")
+    write_named_csv(lines, folder, ["date"])
+
+
+def read_dated_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the folder back: one row per station, date and metric; empty cells are null."""
+    return _cells(read_named_csv(spark, folder)).select(
+        "station", F.to_date("line").alias("date"), F.col("column").alias("metric"), "value"
     )
-    return (
-        data.join(headers, "_file")
-        .select(STATION_KEY, "metric", "_cells", F.posexplode("_dates").alias("k", "_date"))
-        .select(STATION_KEY, "metric", F.to_date("_date").alias("date"), F.get(F.col("_cells"), F.col("k")).alias("value"))
+
+
+def write_sensor_csv(records: DataFrame, folder: str) -> None:
+    """Write telemetry records as one file per station, with a line per time and a column per sensor.
+
+    ``records`` has one value for each ``station_id``, ``time`` and ``sensor``; those
+    without a sensor or value are left out. A station's columns are its own sensors.
+    """
+    known = records.where("sensor IS NOT NULL AND value IS NOT NULL")
+    sensors = known.groupBy("station_id").agg(F.array_sort(F.collect_set("sensor")).alias("sensors"))
+    values = known.groupBy("station_id", "time").agg(
+        F.map_from_entries(F.collect_list(F.struct("sensor", F.col("value").cast("string")))).alias("values")
+    )
+    lines = values.join(sensors, "station_id").select(
+        F.col("station_id").alias("name"), "time", F.concat(F.array(F.lit("time")), "sensors").alias("header"),
+        F.concat(F.array(F.col("time").cast("string")), F.transform("sensors", lambda s: F.try_element_at("values", s))).alias("cells"),
+    )
+    write_named_csv(lines, folder, ["time"])
+
+
+def read_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the folder back: one row per station, time and sensor that has a value."""
+    return _cells(read_named_csv(spark, folder)).where("value IS NOT NULL").select(
+        F.col("station").alias("station_id"), F.col("line").cast("timestamp_ntz").alias("time"),
+        F.col("column").alias("sensor"), F.col("value").cast("double").alias("value"),
+    )
+
+
+def _cells(lines: DataFrame) -> DataFrame:
+    """Each cell beside its station, the first cell of its line and its column's name."""
+    cell = F.posexplode(F.slice("header", F.lit(2), F.size("header") - 1)).alias("k", "column")
+    return lines.select("name", "cells", cell).select(
+        F.col("name").alias("station"), F.col("cells")[0].alias("line"), "column", F.get("cells", F.col("k") + 1).alias("value")
     )
