@@ -492,6 +492,25 @@ def forecast_wide(cells: DataFrame, metrics: list[str]) -> DataFrame:
     return long.groupBy("run_id", "station", "date").pivot("metric", metrics).agg(F.first("value"))
 
 
+def forecast_newest(table: DataFrame, runs: DataFrame) -> DataFrame:
+    """The newest known value of every station, date and metric over all runs, and the one before it.
+
+    Runs rank by ``fetched_at``, then ``run_id``; rows without a value don't count, so a
+    dropped series hides nothing. A date lies in the horizon of the runs of 16 days only,
+    so the values gathered for a key stay few however long the history is.
+    """
+    key = ["station", "date", "metric"]
+    known = table.where("value_num IS NOT NULL OR value_text IS NOT NULL").join(F.broadcast(runs.select("run_id", "fetched_at")), "run_id")
+    entry = F.struct("fetched_at", "run_id", "value_num", "value_text")
+    newest = known.groupBy(*key).agg(F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, 2).alias("two"), F.count("*").alias("runs"))
+    now, before = F.get("two", F.lit(0)), F.get("two", F.lit(1))
+    return newest.select(
+        *key, now["run_id"].alias("run_id"), now["value_num"].alias("value_num"), now["value_text"].alias("value_text"),
+        before["run_id"].alias("prev_run_id"), before["value_num"].alias("prev_num"), before["value_text"].alias("prev_text"),
+        (now["value_num"] - before["value_num"]).alias("num_change"), "runs",
+    )
+
+
 def horizon_align(
     responses: DataFrame, layers: DataFrame, capabilities: DataFrame, days: int = HORIZON_DAYS
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from wxspark.catalog import PROFILES
 from wxspark.operators import forecast as fx
 from wxspark.operators import requests as rq
+from wxspark.plans.live_forecast import write_forecast
 from wxspark.session import scratch_path
 from wxspark.sinks.station_csv import read_dated_csv, read_station_csv, write_dated_csv, write_station_csv
 from wxspark.sources.capabilities import capabilities_scan as scan_capabilities
@@ -170,23 +171,32 @@ def metric_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.metric_labels(_t(spark, tables_dir, "fx_layers"))
 
 
-def run_forecast_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: str) -> DataFrame:
+def run_forecast_job(spark: SparkSession, tables_dir: str, profile: str, out_dir: str, runs: DataFrame | None = None) -> DataFrame:
     """Write the long forecast table under ``profile`` to ``out_dir`` and return it read back.
 
-    Output is parquet partitioned by ``run_id``; dynamic partition overwrite
-    replaces exactly the runs being written, so a rerun after a stop rewrites
-    the same partitions and leaves other runs alone.
+    ``runs`` (``run_id``) restricts the job to some forecast runs. Output is parquet
+    partitioned by ``run_id``; exactly the runs written are replaced, so a rerun after
+    a stop rewrites the same partitions and leaves other runs alone.
     """
     table = forecast_table(spark, tables_dir, profile)
-    (
-        table.repartition("run_id", "station")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(out_dir)
-    )
-    back = spark.read.parquet(out_dir)
-    return back.select(F.col("run_id").cast("long").alias("run_id"), "station", "date", "metric", "value_num", "value_text")
+    return write_forecast(table if runs is None else table.join(runs, "run_id", "left_semi"), out_dir)
+
+
+def latest_run(capabilities: DataFrame) -> DataFrame:
+    """The ``run_id`` of the run fetched last, the greatest of equals."""
+    return capabilities.orderBy(F.desc("fetched_at"), F.desc("run_id")).limit(1).select("run_id")
+
+
+def forecast_long_written(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All runs written under the totals profile, then the latest again under the depth profile."""
+    target = out_dir or scratch_path(spark, "forecast-long")
+    run_forecast_job(spark, tables_dir, "totals", target)
+    return run_forecast_job(spark, tables_dir, "depth", target, latest_run(_t(spark, tables_dir, "fx_capabilities")))
+
+
+def forecast_newest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's newest value per date and metric, with its change from the run before."""
+    return fx.forecast_newest(forecast_table(spark, tables_dir, "depth"), _t(spark, tables_dir, "fx_capabilities"))
 
 
 # --- requests ----------------------------------------------------------------

@@ -270,3 +270,30 @@ SELECT name, x, y, wind_in, wind_out,
 FROM fx_stations
 WHERE NOT coalesce(x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
                    AND x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90, false)"""
+
+FORECAST_LONG_WRITTEN_SQL = f"""
+WITH latest AS (SELECT run_id FROM fx_capabilities ORDER BY fetched_at DESC, run_id DESC LIMIT 1)
+SELECT * FROM ({FORECAST_TABLE_TOTALS_SQL}) WHERE run_id NOT IN (SELECT run_id FROM latest)
+UNION ALL
+SELECT * FROM ({FORECAST_TABLE_DEPTH_SQL}) WHERE run_id IN (SELECT run_id FROM latest)"""
+
+FORECAST_NEWEST_SQL = f"""
+WITH ranked AS (
+  SELECT t.*, row_number() OVER newest AS k, lead(t.run_id) OVER newest AS prev_run_id,
+         lead(value_num) OVER newest AS prev_num, lead(value_text) OVER newest AS prev_text,
+         count(*) OVER (PARTITION BY station, date, metric) AS runs
+  FROM ({FORECAST_TABLE_DEPTH_SQL}) t JOIN fx_capabilities c USING (run_id)
+  WHERE value_num IS NOT NULL OR value_text IS NOT NULL
+  WINDOW newest AS (PARTITION BY station, date, metric ORDER BY c.fetched_at DESC, t.run_id DESC))
+SELECT station, date, metric, run_id, value_num, value_text, prev_run_id, prev_num, prev_text,
+       value_num - prev_num AS num_change, runs
+FROM ranked WHERE k = 1"""
+
+#: Whole numbers are written with ``.0``; the raw profile's other numbers are multiples of 0.25.
+FORECAST_CSV_BY_DATE_SQL = f"""
+WITH raw AS ({FORECAST_TABLE_RAW_SQL}),
+latest AS (
+  SELECT station, arg_max(run_id, (fetched_at, run_id)) AS run_id
+  FROM (SELECT DISTINCT run_id, station FROM raw) JOIN fx_capabilities USING (run_id) GROUP BY station)
+SELECT station, date, metric, coalesce(value_text, CAST(value_num + 0.0 AS VARCHAR)) AS value
+FROM raw SEMI JOIN latest USING (station, run_id)"""

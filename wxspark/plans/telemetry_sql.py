@@ -100,3 +100,6 @@ SELECT coalesce(s.station_id, per.station_id) AS station_id, s.active,
 FROM tel_stations s FULL OUTER JOIN per ON s.station_id = per.station_id""")
 
 DISTINCT_TELEMETRY_RECORDS_SQL = STREAM_TELEMETRY_POLL_SQL
+
+TELEMETRY_STATION_CSV_SQL = f"""
+SELECT station_id, time, sensor, value FROM ({STREAM_TELEMETRY_POLL_SQL}) WHERE sensor IS NOT NULL AND value IS NOT NULL"""
