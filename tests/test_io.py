@@ -203,7 +203,7 @@ def test_fetched_polls_land_and_stream(spark, tmp_path):
 def test_export_files_keep_awkward_text(spark, tmp_path):
     # made-up export: 100 columns, the known ones last, and cells that look like headers or hold quotes and line breaks
     header = [f"extra {i}" for i in range(97)] + [HEADERS[c] for c in ("station_number", "road_status", "temp_now")]
-    notes = ['said "ice, snow"', "two\nlines", "pressure"]
+    notes = ['said "ice, snow"', "two\nlines", "pressure", "long " * 200_000]
     with open(tmp_path / "a+b c.csv", "w", newline="") as file:
         csv.writer(file).writerows([header, *([""] * 97 + ["100", note, i] for i, note in enumerate(notes))])
     (tmp_path / "bare.csv").write_text("1,2\n3,4\n")
@@ -223,6 +223,14 @@ def test_layer_with_empty_time_dimension_keeps_others_in_place(spark):
     assert got == {"A": None, "B": "2026-01-01/2026-01-02/PT3H", "C": "2026-02-01/2026-02-02/PT1H"}
 
 
+def test_a_layer_named_twice_has_its_first_time_dimension(spark):
+    # made-up capabilities document
+    layer = "<Layer><Name>{}</Name><Dimension name='time'>{}</Dimension></Layer>".format
+    xml = f"<Capability>{layer('A', '')}{layer('B', 'b/1')}{layer('A', 'a/2')}{layer('B', '')}{layer('C', '')}{layer('B', 'b/3')}</Capability>"
+    got = {r.layer: r.time_dimension for r in capabilities_scan(spark.createDataFrame([(1, xml)], "run_id long, xml string")).collect()}
+    assert got == {"A": None, "B": "b/1", "C": None}
+
+
 def test_large_direction_and_long_fraction_are_values(spark):
     row = spark.range(1).select(sector_index(F.lit(1e25)).alias("sector"), local_time(F.lit("2026-01-01T00:00:00.123456789")).alias("time")).first()
     assert row.sector in (0, 1) and row.time == datetime(2026, 1, 1, 0, 0, 0, 123456)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxspark import schemas
 from wxspark.operators import observations as ob
+from wxspark.operators import station_history
 from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
 
@@ -207,3 +208,13 @@ def observation_report(spark: SparkSession, tables_dir: str, out_root: str | Non
         spark, _t(spark, tables_dir, "obs_archive"), _t(spark, tables_dir, "obs_drops"),
         _t(spark, tables_dir, "obs_registry"), root,
     )
+
+
+def obs_outages(spark: SparkSession, tables_dir: str, minutes: int = 120) -> DataFrame:
+    """Every period of more than ``minutes`` in which a station reported nothing, open ones included."""
+    return station_history.outages(_unnumbered_clean(spark, tables_dir), minutes)
+
+
+def station_daily_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's weather by day over the whole record."""
+    return station_history.daily_history(_unnumbered_clean(spark, tables_dir))

@@ -178,3 +178,30 @@ FROM variants GROUP BY station_number, date_text, time_text HAVING count(*) >= 2
 
 ARCHIVE_COMPACT_SQL = _with(f"""
 SELECT row_number() OVER (ORDER BY arrival_seq) AS arch_line, {_C28} FROM dedup""")
+
+OBS_OUTAGES_SQL = _with("""
+, reports AS (SELECT station_number, obs_time, max(name) AS name FROM clean GROUP BY ALL),
+gaps AS (
+  SELECT *, lead(obs_time) OVER (PARTITION BY station_number ORDER BY obs_time) AS first_after,
+         coalesce(first_after, (SELECT max(obs_time) FROM clean)) AS until
+  FROM reports)
+SELECT station_number, obs_time AS last_before, first_after, (epoch_us(until) - epoch_us(obs_time)) // 60000000 AS gap_minutes, name
+FROM gaps WHERE until > obs_time + INTERVAL 120 MINUTE""")
+
+STATION_DAILY_HISTORY_SQL = _with("""
+, readings AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_number, obs_time ORDER BY arrival_seq) AS k FROM clean) WHERE k = 1),
+hours AS (
+  SELECT station_number, date_trunc('hour', obs_time) AS hour, arg_max(precip_hourly, obs_time) AS precip
+  FROM readings GROUP BY ALL),
+amounts AS (SELECT station_number, hour::DATE AS date, sum(precip) AS precip FROM hours GROUP BY ALL),
+days AS (
+  SELECT station_number, obs_time::DATE AS date, max(name) AS name, count(*) AS readings, max(temp_max) AS tmax, min(temp_min) AS tmin,
+         arg_max(snowpack, obs_time) AS hs, avg(wind_speed) AS wind_speed, max(wind_max) AS wind_max,
+         avg(sin(radians(wind_dir))) AS east, avg(cos(radians(wind_dir))) AS north
+  FROM readings GROUP BY ALL),
+turned AS (SELECT *, CASE WHEN sqrt(east * east + north * north) >= 1e-9 THEN (degrees(atan2(east, north)) + 360) % 360 END AS direction FROM days)
+SELECT d.station_number, d.date, name, readings, tmax, tmin, precip, hs,
+       hs - last_value(hs IGNORE NULLS) OVER (PARTITION BY d.station_number ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hs_change,
+       wind_speed, wind_max, CASE WHEN direction < 1e-6 OR direction > 360 - 1e-6 THEN 0.0 ELSE direction END AS wind_dir
+FROM turned d JOIN amounts a ON d.station_number IS NOT DISTINCT FROM a.station_number AND d.date = a.date""")

@@ -1,18 +1,16 @@
 """Ingest telemetry polls continuously, keeping one copy of each record (Structured Streaming).
 
 Polls arrive as files of poll rows (``tel_polls`` schema) in a landing folder.
-Each micro-batch decodes its polls, routes error polls to an error sink, keeps
-the earliest poll's copy of each record within the batch and appends records
-whose key the store does not hold yet (null-safe anti join). The store is
-partitioned by record day, so a batch reads back only the days it touches. Writes go to ``batch=<id>`` folders with overwrite,
-so a replayed batch is idempotent. There is no watermark: late records, older
-than their poll's window or than earlier polls, are kept.
+Each micro-batch decodes its polls, routes error polls to an error table and appends
+the earliest poll's copy of each record in the batch, without reading the store.
+Copies in different batches are settled when the store is read, so polls may arrive in
+any order, and :func:`compact_store` drops them from time to time. Writes go to
+``batch=<id>`` folders with overwrite, so a replayed batch is idempotent. There is no
+watermark: late records, older than their poll's window or than earlier polls, are kept.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,47 +27,44 @@ def _ingest_batch(spark: SparkSession, store_dir: str):
     records_path, errors_path = _paths(store_dir)
 
     def ingest(polls: DataFrame, batch_id: int) -> None:
+        polls = polls.persist()  # read once for both tables
         telemetry_errors(polls).write.mode("overwrite").parquet(f"{errors_path}/batch={batch_id}")
         first = F.min_by(F.struct("value", "poll_id", "polled_at"), F.struct("polled_at", "poll_id"))
         recs = (
             json_records(polls).filter(F.col("time").isNotNull())
             .groupBy(*RECORD_KEY).agg(first.alias("f"))
             .select(*RECORD_KEY, F.col("f.value").alias("value"), F.col("f.poll_id").alias("first_poll_id"),
-                    F.col("f.polled_at").alias("first_polled_at"), F.to_date("time").alias("day"))
-        )
-        days = [r[0] for r in recs.select("day").distinct().collect()]
-        known = (
-            _read_store(spark, records_path)
-            .filter((F.col("batch") < batch_id) & F.col("day").isin(days))
-            .select(*RECORD_KEY)
-        )
-        match = (
-            recs["station_id"].eqNullSafe(known["station_id"])
-            & recs["time"].eqNullSafe(known["time"])
-            & recs["sensor"].eqNullSafe(known["sensor"])
+                    F.col("f.polled_at").alias("first_polled_at"))
         )
-        recs = recs.join(known, match, "left_anti")
-        recs.write.mode("overwrite").partitionBy("day").parquet(f"{records_path}/batch={batch_id}")
+        recs.write.mode("overwrite").parquet(f"{records_path}/batch={batch_id}")
+        polls.unpersist()
 
     return ingest
 
 
 _RECORD_SCHEMA = (
     "station_id string, time timestamp_ntz, sensor string, value double, "
-    "first_poll_id bigint, first_polled_at timestamp_ntz, day date"
+    "first_poll_id bigint, first_polled_at timestamp_ntz"
 )
 
 
 def _read_store(spark: SparkSession, records_path: str) -> DataFrame:
-    """The record store with its declared schema (``batch`` and ``day`` are folder keys)."""
+    """The record store with its declared schema (``batch`` is a folder key)."""
     return spark.read.schema(_RECORD_SCHEMA + ", batch int").parquet(records_path)
 
 
 def initialise_store(spark: SparkSession, store_dir: str) -> None:
     """Create an empty record store (idempotent), so every batch can read what came before."""
     records_path, _ = _paths(store_dir)
-    empty = spark.createDataFrame([(None, None, None, None, None, None, date(1970, 1, 1))], _RECORD_SCHEMA)
-    empty.filter("station_id IS NOT NULL").write.mode("overwrite").partitionBy("day").parquet(f"{records_path}/batch=-1")
+    spark.createDataFrame([], _RECORD_SCHEMA).write.mode("overwrite").parquet(f"{records_path}/batch=-1")
+
+
+def compact_store(spark: SparkSession, store_dir: str, compacted_dir: str) -> None:
+    """Copy the store to a new one that holds each record once; run it while the stream is stopped."""
+    first = F.min_by(F.struct("value", "first_poll_id", "first_polled_at"), F.struct("first_polled_at", "first_poll_id"))
+    records = _read_store(spark, _paths(store_dir)[0]).groupBy(*RECORD_KEY).agg(first.alias("f")).select(*RECORD_KEY, "f.*")
+    records.write.parquet(f"{_paths(compacted_dir)[0]}/batch=-1")
+    stored_errors(spark, store_dir).write.parquet(f"{_paths(compacted_dir)[1]}/batch=-1")
 
 
 def start_telemetry_stream(
