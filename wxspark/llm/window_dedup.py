@@ -27,6 +27,10 @@ SPANS = "doc_id long, begin int, end int"
 SHINGLE = 3
 
 
+#: Text handled at once. A task holds about 30 times as much in arrays of words.
+STEP_BYTES = 2 << 20
+
+
 def _joined(places: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and the last of each run of neighbouring places with one key."""
     new = np.append(True, (np.diff(places) > 1) | (key[1:] != key[:-1]))[: len(places)]
@@ -64,7 +68,7 @@ def window_runs(documents: DataFrame, window: int) -> DataFrame:
     size = min(SHINGLE, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
+        for batch in text_pieces(batches, "text", STEP_BYTES):
             words = words_of(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
             least, _ = minimiser_runs(shingles(words.codes, size), window - size + 1)
@@ -153,7 +157,7 @@ def remove_repeats(documents: DataFrame, window: int = 13, doc_id: str = "doc_id
     spans = spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_pieces(batches, "text"):
+        for batch in text_pieces(batches, "text", STEP_BYTES):
             words = words_of(batch.column("text"))
             change = np.zeros(len(words.codes) + 1, dtype=np.int64)
             size = np.diff(words.first)
