@@ -46,8 +46,9 @@ def documents(spark, texts):
 def test_window_dedup_equals_plain_version(documents, texts):
     first: dict[tuple, int] = {}
     for i, text, *_ in texts:
-        for j in range(len(words(text)) - 12):
-            first.setdefault(tuple(words(text)[j : j + 13]), i)
+        own = words(text)
+        for j in range(len(own) - 12):
+            first.setdefault(tuple(own[j : j + 13]), i)
     got = {r.doc_id: r for r in window_dedup.remove_repeats(documents).collect()}
     for i, text, *_ in texts:
         own, gone = words(text), set()
