@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, tables_dir) and works on all that the one before it
 kept; ``tables_dir`` holds the side inputs ``labels`` and ``benchmark``. All stages
 but the last return the columns of ``docs``.
+
+Rows are judged one by one, also where ``doc_id`` is null or several rows share it. Of
+rows with equal id and text the near-duplicate stage keeps one, like of all copies.
 """
 
 from __future__ import annotations
@@ -24,22 +27,41 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return counted.where(~quality_rules.fails_base() & rules.accepts()).select("row.*")
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Each row as ``row``, with its ``text`` and a ``doc_id`` that only rows of equal id and text share.
+
+    A null id, or one that several rows have (``shared``), is replaced by a larger one made from id and text.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    ids = stage(ids.select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("shared")), "shared-ids")
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    marked = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("shared_id")), "left")
+    return marked.select("row", F.when(F.col("shared"), made).otherwise(F.col("doc_id")).alias("doc_id"), "text", "shared")
+
+
 def keep_one_of_each_kind(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every class of near-duplicates."""
-    others = near_dedup.near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every class of near-duplicates: that with the smallest id of its own, if any has one."""
+    rows = with_own_ids(docs)
+    others = near_dedup.near_duplicates(rows).where("doc_id != class_id").select("doc_id")
+    kept = rows.join(others, "doc_id", "left_anti")
+    repeated = kept.where("shared").dropDuplicates(["doc_id"])
+    return kept.where("shared is null").unionByName(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the passages that a document with a smaller id holds."""
-    cut = suffix_dedup.cut_passages(docs, suffix_dedup.repeated_passages(docs))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, without the passages that a document with a smaller id holds; those without an id of their own come last."""
+    rows = with_own_ids(docs)
+    cut = suffix_dedup.cut_passages(rows, suffix_dedup.repeated_passages(rows))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return cut.select(row.alias("row")).select("row.*").select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontaminate.contaminated_documents(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = with_own_ids(docs)
+    found = decontaminate.contaminated_documents(rows, read(spark, tables_dir, "benchmark"))
+    return rows.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, doc_id: str =
 
 def cut_passages(documents: DataFrame, passages: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without the words of ``passages``; white space before a cut word goes with it. Other texts stay as they are."""
-    spans = passages.groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("_spans"))
+    spans = passages.groupBy(F.col("doc_id").alias("doc")).agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
@@ -223,7 +223,8 @@ def cut_passages(documents: DataFrame, passages: DataFrame, doc_id: str = "doc_i
             out.append(b"".join([*parts, data[at:]]).decode())
         return type(texts)(out)
 
-    joined = documents.join(spans, F.coalesce(F.col(doc_id).cast("long"), F.lit(-(1 << 63))) == F.col("_doc"), "left")
-    has = F.col("_spans").isNotNull() & F.col(text).isNotNull()
-    cut_text = F.when(has, cut(F.when(has, F.col(text)).otherwise(""), F.coalesce("_spans", F.array().cast("array<struct<begin: int, end: int>>")))).otherwise(F.col(text))
-    return joined.withColumn(text, cut_text).select(*documents.columns)
+    whole = F.col("row").getField(text)
+    joined = documents.select(F.struct("*").alias("row")).join(spans, F.coalesce(F.col("row").getField(doc_id).cast("long"), F.lit(-(1 << 63))) == F.col("doc"), "left")
+    has = F.col("spans").isNotNull() & whole.isNotNull()
+    cut_text = F.when(has, cut(F.when(has, whole).otherwise(""), F.coalesce("spans", F.array().cast("array<struct<begin: int, end: int>>")))).otherwise(whole)
+    return joined.select(F.col("row").withField(text, cut_text).alias("row")).select("row.*")
