@@ -60,7 +60,8 @@ def check(values, polls):
         assert row.type == form
         held = {name: row[f"as_{name}"] for name in ("boolean", "bigint", "double", "string") if row[f"as_{name}"] is not None}
         assert list(held) == [form]
-        assert (json.loads(held[form]) if form == "string" and not isinstance(x, str) else held[form]) == x
+        value = json.loads(held[form]) if form == "string" and not isinstance(x, str) else held[form]
+        assert value == (float(x) if form == "double" else x)
 
 
 def test_made_up_bodies(spark):

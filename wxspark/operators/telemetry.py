@@ -197,6 +197,19 @@ def latest_readings(distinct: DataFrame) -> DataFrame:
     )
 
 
+def hourly_figures(distinct: DataFrame) -> DataFrame:
+    """Per station, sensor and clock hour: readings with a value, their mean, least, greatest and last value.
+
+    Takes each record once, as :func:`distinct_records` gives them. A null sensor is one of its own.
+    """
+    hour = F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour")
+    mean = F.avg("value")
+    return distinct.where(F.col("value").isNotNull()).groupBy("station_id", "sensor", hour).agg(
+        F.count("*").alias("readings"), F.when(F.abs(mean) > 1e-9, mean).otherwise(0.0).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"), F.max_by("value", "time").alias("last"),
+    )
+
+
 def poll_health(polls: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station (known or polled): poll counts, failures, records, span and latest status.
 

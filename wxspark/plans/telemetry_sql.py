@@ -99,6 +99,12 @@ SELECT coalesce(s.station_id, per.station_id) AS station_id, s.active,
        per.first_polled_at, per.last_polled_at, per.last_status
 FROM tel_stations s FULL OUTER JOIN per ON s.station_id = per.station_id""")
 
+TELEMETRY_STREAM_HOURLY_SQL = _with("""
+SELECT station_id, sensor, date_trunc('hour', time)::TIMESTAMP AS hour, count(*) AS readings,
+       CASE WHEN abs(avg(value)) > 1e-9 THEN avg(value) ELSE 0 END AS mean,
+       min(value) AS min, max(value) AS max, arg_max(value, time) AS last
+FROM firsts WHERE value IS NOT NULL GROUP BY ALL""")
+
 DISTINCT_TELEMETRY_RECORDS_SQL = STREAM_TELEMETRY_POLL_SQL
 
 TELEMETRY_STATION_CSV_SQL = f"""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxspark import schemas
-from wxspark.operators.telemetry import RECORD_KEY, json_records, telemetry_errors
+from wxspark.operators.telemetry import RECORD_KEY, hourly_figures, json_records, telemetry_errors
 
 
 def _paths(store_dir: str) -> tuple[str, str]:
@@ -101,6 +101,11 @@ def stored_records(spark: SparkSession, store_dir: str) -> DataFrame:
     )
 
 
+def stored_hours(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Hourly figures of every sensor over everything ingested; a late record changes its own hour, however old."""
+    return hourly_figures(stored_records(spark, store_dir))
+
+
 def stored_errors(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every error poll routed by the stream."""
     _, errors_path = _paths(store_dir)
