@@ -29,3 +29,11 @@ def test_small_export_files_share_tasks(spark, inbox):
     rows = scan_drop_files(spark, inbox)
     assert rows.rdd.getNumPartitions() <= 8
     assert rows.agg(F.count("*"), F.count_distinct("drop_file", "station_number")).first() == (300, 300)
+
+
+def test_small_export_files_share_a_batch_of_the_stream(spark, inbox, tmp_path):
+    state = tmp_path / "state"
+    initialise_state(spark, spark.createDataFrame([], schemas.OBS_ARCHIVE), str(state))
+    start_archive_merge(spark, inbox, str(state), str(tmp_path / "checkpoint")).awaitTermination()
+    assert sorted(p.name for p in (state / "rows").glob("batch=*")) == ["batch=-1", "batch=0"]
+    assert spark.read.parquet(f"{state}/rows").count() == 300
