@@ -37,3 +37,26 @@ def test_small_export_files_share_a_batch_of_the_stream(spark, inbox, tmp_path):
     start_archive_merge(spark, inbox, str(state), str(tmp_path / "checkpoint")).awaitTermination()
     assert sorted(p.name for p in (state / "rows").glob("batch=*")) == ["batch=-1", "batch=0"]
     assert spark.read.parquet(f"{state}/rows").count() == 300
+
+
+@pytest.fixture
+def request_parts(spark):
+    axes = spark.createDataFrame(
+        [(run, "L1", k, datetime(2026, 1, 1 + k)) for run in (1, 2) for k in range(20)],
+        "run_id long, layer string, k int, valid_time timestamp_ntz",
+    ).coalesce(1)
+    return axes, spark.createDataFrame([("L1",)], "layer string"), spark.createDataFrame([("a",), ("b",), ("c",)], "name string")
+
+
+def test_request_grid_is_made_by_many_tasks(spark, request_parts):
+    grid = rq.request_grid(*request_parts)
+    assert grid.count() == 120
+    assert grid.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts):
+    wanted = spark.createDataFrame([(1, "a"), (1, "a"), (2, "c"), (2, "unknown"), (None, "b")], "run_id long, station string")
+    grid = rq.request_grid(*request_parts, wanted)
+    assert sorted(map(tuple, grid.groupBy("run_id", "station").count().collect())) == [(1, "a", 20), (2, "c", 20)]
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
