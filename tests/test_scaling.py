@@ -60,3 +60,30 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     assert sorted(map(tuple, grid.groupBy("run_id", "station").count().collect())) == [(1, "a", 20), (2, "c", 20)]
     plan = grid._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "dedup_observations",
+])
+def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
+    moved, number = [], ob.with_position
+    monkeypatch.setattr(ob, "with_position", lambda df, *a, **k: moved.extend(df.columns) or number(df, *a, **k))
+    getattr(observations, name)(spark, small_tables)
+    assert moved and not set(moved) & set(schemas.OBS_MEASURES)
+
+
+def test_first_arrivals_number_like_the_union(spark):
+    def rows(places, schema):
+        return spark.createDataFrame([
+            tuple({**place, "station_number": key[0], "date_text": key[1], "time_text": key[2], "temp_now": t}.get(f.name) for f in schema)
+            for place, key, t in places
+        ], schema)
+
+    archive = rows([({"arch_line": 5}, ("1", None, "1:00"), 1.0), ({"arch_line": 9}, ("1", None, "1:00"), 2.0)], schemas.OBS_ARCHIVE)
+    drops = rows([
+        ({"drop_file": "b", "line_no": 1}, ("1", None, "1:00"), 3.0), ({"drop_file": "b", "line_no": 7}, (None, None, None), 4.0),
+        ({"drop_file": "a", "line_no": 2}, (None, None, None), 5.0), ({"drop_file": "c", "line_no": 1}, ("", None, None), 6.0),
+    ], schemas.OBS_DROPS)
+    numbers = lambda df: sorted((r.arrival_seq, r.temp_now) for r in df.collect())
+    assert numbers(ob.first_arrivals(archive, drops)) == numbers(ob.dedup_observations(ob.obs_union(archive, drops))) == [(1, 1.0), (3, 5.0), (6, 6.0)]
+    assert numbers(ob.first_arrivals(archive, drops, count_copies=False)) == [(1, 1.0), (2, 5.0), (3, 6.0)]

@@ -1,8 +1,8 @@
 """Station observation operators: merge, deduplicate, parse, quality-check, label and summarise.
 
 Plan shape. The archive and the new drops are stacked, and numbered in arrival
-order (one range exchange) where the numbers are part of the result. Deduplication groups by the exact-text key with a
-map-side ``min_by``, so repeated copies collapse before the shuffle. Per-station
+order (one range exchange) where the numbers are part of the result. Deduplication keeps the first row of each exact-text key,
+in each task before the shuffle too, so repeated copies collapse early. Per-station
 summaries use two-level aggregation, first by (name, timestamp) and then by
 name, so a station that logs every minute is spread over many tasks and
 pre-aggregated instead of funnelled through one window partition.
@@ -10,7 +10,7 @@ pre-aggregated instead of funnelled through one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wxspark.catalog import QC_FLOOR_RULES, QC_NULL_RULES
 from wxspark.functions.timeparse import observation_time
@@ -75,9 +75,30 @@ def obs_arrivals(archive: DataFrame, drops: DataFrame) -> DataFrame:
 
 
 def dedup_observations(union: DataFrame) -> DataFrame:
-    """The first arrival of each exact-text key (station number, date text, time text); nulls are equal."""
-    first = F.min_by(F.struct("arrival_seq", *OBS_NAMES), F.col("arrival_seq"))
-    return union.groupBy(*OBS_KEY).agg(first.alias("r")).select("r.*")
+    """The first arrival of each exact-text key (station number, date text, time text); nulls are equal.
+
+    Only the columns that the result needs are moved.
+    """
+    return _first(union, OBS_KEY, ["arrival_seq"]).select("arrival_seq", *OBS_NAMES)
+
+
+def _first(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_nth", nth).filter("_nth = 1").drop("_nth")
+
+
+def first_arrivals(archive: DataFrame, drops: DataFrame, count_copies: bool = True) -> DataFrame:
+    """The first arrival of each key of archive and drops, numbered: ``dedup_observations(obs_union(archive, drops))``.
+
+    Numbering sorts keys and places alone; whole rows move once, to their key, where
+    the number joins them. Without ``count_copies``, later copies take no number.
+    """
+    others = [c for c in OBS_NAMES if c not in OBS_KEY]
+    rows = _stacked(archive, drops).select(F.struct(*OBS_KEY).alias("key"), *ARRIVAL, *others)
+    arrivals = rows.select("key", *ARRIVAL)
+    numbered = with_position(arrivals if count_copies else _first(arrivals, ["key"], ARRIVAL), ARRIVAL, "arrival_seq")
+    numbers = numbered.groupBy("key").agg(F.min("arrival_seq").alias("arrival_seq"))
+    return _first(rows, ["key"], ARRIVAL).join(numbers, "key").select("arrival_seq", "key.*", *others).select("arrival_seq", *OBS_NAMES)
 
 
 def duplicate_conflicts(union: DataFrame) -> DataFrame:
@@ -212,16 +233,17 @@ def first_in_arrival_order(clean: DataFrame) -> DataFrame:
     return _named(clean).groupBy("name").agg(first.alias("r")).select("r.*")
 
 
-def latest_observations(clean: DataFrame) -> DataFrame:
+def latest_observations(clean: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Each named station's rows at its greatest timestamp, ties kept.
 
     The latest time per name is a map-side partial aggregate (one row per
     name); joining it back keeps the rows at that time. Adaptive execution
     broadcasts the small side at run time, and splits a skewed name if it
-    cannot; no group of rows is ever collected into one value.
+    cannot; no group of rows is ever collected into one value. ``times`` may be
+    the same table without arrival numbers, which costs less to read for the times.
     """
     named = _named(clean)
-    latest = named.groupBy("name").agg(F.max("obs_time").alias("_latest"))
+    latest = _named(clean if times is None else times).groupBy("name").agg(F.max("obs_time").alias("_latest"))
     return (
         named.join(latest, "name")
         .filter(F.col("obs_time") == F.col("_latest"))

@@ -38,7 +38,7 @@ def obs_drop_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First arrival of each station, date text and time text."""
-    return ob.dedup_observations(obs_union(spark, tables_dir))
+    return ob.first_arrivals(_t(spark, tables_dir, "obs_archive"), _t(spark, tables_dir, "obs_drops"))
 
 
 def obs_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each named station's rows at its latest timestamp."""
-    return ob.latest_observations(observation_clean(spark, tables_dir))
+    return ob.latest_observations(observation_clean(spark, tables_dir), _unnumbered_clean(spark, tables_dir))
 
 
 def snowpack_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def write_archive(spark: SparkSession, archive: DataFrame, drops: DataFrame, arc
     Earlier versions stay readable and input files are never deleted. The
     archive is parquet sorted by ``arch_line``; readers pick the version.
     """
-    compacted = ob.archive_rows(ob.dedup_observations(ob.obs_union(archive, drops)))
+    compacted = ob.first_arrivals(archive, drops, count_copies=False).withColumnRenamed("arrival_seq", "arch_line")
     path = f"{archive_root.rstrip('/')}/{_version_name()}"
     compacted.sortWithinPartitions("arch_line").write.mode("errorifexists").parquet(path)
     return path
