@@ -68,6 +68,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "latest_observations",
     "distinct_stations",
     "observation_report",
+    "station_enrich",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
