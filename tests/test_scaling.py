@@ -69,6 +69,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "distinct_stations",
     "observation_report",
     "station_enrich",
+    "observation_clean",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
