@@ -70,6 +70,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "observation_report",
     "station_enrich",
     "observation_clean",
+    "qc_null_out_of_range",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
