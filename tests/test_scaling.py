@@ -73,6 +73,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "qc_null_out_of_range",
     "qc_floor_precip",
     "observation_project",
+    "first_in_arrival_order",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
