@@ -75,6 +75,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "observation_project",
     "first_in_arrival_order",
     "drop_unparsed_time",
+    "parse_observation_time",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
