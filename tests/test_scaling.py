@@ -76,6 +76,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "first_in_arrival_order",
     "drop_unparsed_time",
     "parse_observation_time",
+    "sensor_filter",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
