@@ -78,6 +78,7 @@ def test_request_grid_of_wanted_stations_builds_no_product(spark, request_parts)
     "parse_observation_time",
     "sensor_filter",
     "wind_polar_points",
+    "obs_unparsed_rows",
 ])
 def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     moved, number = [], ob.with_position
