@@ -87,6 +87,11 @@ def test_numbering_moves_no_measures(spark, small_tables, monkeypatch, name):
     assert moved and not set(moved) & set(schemas.OBS_MEASURES)
 
 
+def test_counting_quality_rules_reads_only_their_columns(spark, small_tables):
+    plan = observations.obs_qc_counts(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "precip_hourly" in plan and "road_status" not in plan
+
+
 def test_first_arrivals_number_like_the_union(spark):
     def rows(places, schema):
         return spark.createDataFrame([
