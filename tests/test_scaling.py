@@ -107,3 +107,20 @@ def test_first_arrivals_number_like_the_union(spark):
     numbers = lambda df: sorted((r.arrival_seq, r.temp_now) for r in df.collect())
     assert numbers(ob.first_arrivals(archive, drops)) == numbers(ob.dedup_observations(ob.obs_union(archive, drops))) == [(1, 1.0), (3, 5.0), (6, 6.0)]
     assert numbers(ob.first_arrivals(archive, drops, count_copies=False)) == [(1, 1.0), (2, 5.0), (3, 6.0)]
+
+
+@pytest.mark.parametrize("first", [
+    lambda archive, drops: ob.first_arrivals(archive, drops),
+    lambda archive, drops: ob.dedup_observations(ob.obs_arrivals(archive, drops)),
+], ids=["numbered", "unnumbered"])
+def test_a_stations_day_moves_together(spark, first):
+    rows = [{"arch_line": i, "station_number": "1", "date_text": "1/5/2026", "time_text": f"{i // 60}:{i % 60:02d}"} for i in range(300)]
+    archive, drops = spark.createDataFrame(rows, schemas.OBS_ARCHIVE), spark.createDataFrame([], schemas.OBS_DROPS)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # else Spark puts all of so few rows in one part anyway
+    try:
+        found = first(archive, drops).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert [part["count"] for part in found] == [300]

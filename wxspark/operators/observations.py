@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wxspark.catalog import QC_FLOOR_RULES, QC_NULL_RULES
 from wxspark.functions.timeparse import observation_time
-from wxspark.operators.ordering import with_position
+from wxspark.operators.ordering import partition_count, with_position
 from wxspark.schemas import OBS_KEY, OBS_MEASURES, OBS_NAMES
 
 #: Columns of the analysis table, in order.
@@ -85,25 +85,35 @@ def dedup_observations(union: DataFrame) -> DataFrame:
 def _first(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The first row of each key: the one with none before it.
 
+    Rows move by all of the key but its last part, the time. A station's day thus stays
+    together, in the order in which it was read; its rows share most of their text, so they
+    take less room on the way than rows dealt out one by one. The number of parts is given,
+    since Spark would merge parts by that smaller size and then sort too many rows at once.
+
     A filter on ``row_number`` would make Spark sort each input split too, before
     the rows move, which takes memory by the size of the split.
     """
     before = F.lag(F.lit(1)).over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_before", before).filter("_before IS NULL").drop("_before")
+    return rows.repartition(partition_count(rows), *key[:-1]).withColumn("_before", before).filter("_before IS NULL").drop("_before")
 
 
 def first_arrivals(archive: DataFrame, drops: DataFrame, count_copies: bool = True) -> DataFrame:
     """The first arrival of each key of archive and drops, numbered: ``dedup_observations(obs_union(archive, drops))``.
 
-    Numbering sorts keys and places alone; whole rows move once, to their key, where
-    the number joins them. Without ``count_copies``, later copies take no number.
+    Numbering sorts keys and places alone. The numbers then move to their key along with the
+    whole rows, which move once, and lie before them there: the row right after a number is the
+    first. Without ``count_copies``, later copies take no number.
     """
+    key = ["day", "time"]  # structs, in which nulls are equal
     others = [c for c in OBS_NAMES if c not in OBS_KEY]
-    rows = _stacked(archive, drops).select(F.struct(*OBS_KEY).alias("key"), *ARRIVAL, *others)
-    arrivals = rows.select("key", *ARRIVAL)
-    numbered = with_position(arrivals if count_copies else _first(arrivals, ["key"], ARRIVAL), ARRIVAL, "arrival_seq")
-    numbers = numbered.groupBy("key").agg(F.min("arrival_seq").alias("arrival_seq"))
-    return _first(rows, ["key"], ARRIVAL).join(numbers, "key").select("arrival_seq", "key.*", *others).select("arrival_seq", *OBS_NAMES)
+    rows = _stacked(archive, drops).select(F.struct(*OBS_KEY[:-1]).alias("day"), F.struct(OBS_KEY[-1]).alias("time"), *ARRIVAL, *others)
+    arrivals = rows.select(*key, *ARRIVAL)
+    numbered = with_position(arrivals if count_copies else _first(arrivals, key, ARRIVAL), ARRIVAL, "number")
+    numbers = numbered.select(*key, F.lit(-1).alias("_src"), "number")
+    together = rows.unionByName(numbers, allowMissingColumns=True).repartition(partition_count(rows), "day")
+    before = F.lag("number").over(Window.partitionBy(*key).orderBy(*ARRIVAL, F.desc("number")))
+    first = together.withColumn("arrival_seq", before).filter("_src >= 0 AND arrival_seq IS NOT NULL")
+    return first.select("arrival_seq", "day.*", "time.*", *others).select("arrival_seq", *OBS_NAMES)
 
 
 def duplicate_conflicts(union: DataFrame) -> DataFrame:
