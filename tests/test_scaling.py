@@ -124,3 +124,14 @@ def test_a_stations_day_moves_together(spark, first):
     finally:
         spark.conf.set(merging, before)
     assert [part["count"] for part in found] == [300]
+
+
+def test_latest_times_move_no_observations(spark, small_tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    clean = observations.observation_clean(spark, small_tables)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table, whose size isn't known beforehand
+    try:
+        plan = ob.latest_observations(clean)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [name" in plan

@@ -252,15 +252,15 @@ def latest_observations(clean: DataFrame, times: DataFrame | None = None) -> Dat
     """Each named station's rows at its greatest timestamp, ties kept.
 
     The latest time per name is a map-side partial aggregate (one row per
-    name); joining it back keeps the rows at that time. Adaptive execution
-    broadcasts the small side at run time, and splits a skewed name if it
-    cannot; no group of rows is ever collected into one value. ``times`` may be
+    name); joining it back keeps the rows at that time. These times are
+    broadcast, so no observation moves to meet them; no group of rows is ever
+    collected into one value. ``times`` may be
     the same table without arrival numbers, which costs less to read for the times.
     """
     named = _named(clean)
     latest = _named(clean if times is None else times).groupBy("name").agg(F.max("obs_time").alias("_latest"))
     return (
-        named.join(latest, "name")
+        named.join(F.broadcast(latest), "name")
         .filter(F.col("obs_time") == F.col("_latest"))
         .select(*CLEAN_COLUMNS)
     )
