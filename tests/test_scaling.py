@@ -134,4 +134,4 @@ def test_latest_times_move_no_observations(spark, small_tables):
         plan = ob.latest_observations(clean)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
-    assert "BroadcastHashJoin [name" in plan
+    assert "BroadcastHashJoin [obs_time" in plan
