@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wxspark import schemas
 from wxspark.operators import observations as ob
 from wxspark.operators import requests as rq
+from wxspark.operators.ordering import with_position
 from wxspark.plans import observations
 from wxspark.sources.drop_files import scan_drop_files
 from wxspark.streaming.archive_merge import initialise_state, start_archive_merge
@@ -126,6 +128,26 @@ def test_a_stations_day_moves_together(spark, first):
     assert [part["count"] for part in found] == [300]
 
 
+def test_rows_are_sorted_in_parts_by_their_size_in_memory(spark, tmp_path):
+    """Five million rows take over a gigabyte, though their file holds little more than their numbers."""
+    spark.range(5_000_000).selectExpr("id AS arch_line").write.parquet(str(tmp_path / "archive"))
+    archive = spark.read.schema(schemas.OBS_ARCHIVE).parquet(str(tmp_path / "archive"))
+    drops = spark.createDataFrame([], schemas.OBS_DROPS)
+    plan = ob.dedup_observations(ob.obs_arrivals(archive, drops))._jdf.queryExecution().executedPlan().toString()
+    parts = re.findall(r"hashpartitioning\(station_number#\d+, date_text#\d+, (\d+)\)", plan)
+    assert parts and int(parts[0]) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_numbering_broadcasts_where_parts_start(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table, whose parts' count isn't known beforehand
+    try:
+        plan = with_position(spark.range(10), ["id"], "nth")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin [_part" in plan
+
+
 def test_latest_times_move_no_observations(spark, small_tables):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     clean = observations.observation_clean(spark, small_tables)

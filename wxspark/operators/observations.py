@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wxspark.catalog import QC_FLOOR_RULES, QC_NULL_RULES
 from wxspark.functions.timeparse import observation_time
-from wxspark.operators.ordering import partition_count, with_position
+from wxspark.operators.ordering import sort_partitions, with_position
 from wxspark.schemas import OBS_KEY, OBS_MEASURES, OBS_NAMES
 
 #: Columns of the analysis table, in order.
@@ -61,7 +61,8 @@ def obs_union(archive: DataFrame, drops: DataFrame) -> DataFrame:
     Arrival order is the archive by ``arch_line``, then the drops by file name
     and line; ``arrival_seq`` is the 1-based position in that order.
     """
-    numbered = with_position(_stacked(archive, drops), ARRIVAL, "arrival_seq")
+    rows = _stacked(archive, drops)
+    numbered = with_position(rows, ARRIVAL, "arrival_seq", sort_partitions(rows))
     return numbered.select("arrival_seq", "source", "drop_file", "line_no", *OBS_NAMES)
 
 
@@ -79,22 +80,22 @@ def dedup_observations(union: DataFrame) -> DataFrame:
 
     Only the columns that the result needs are moved.
     """
-    return _first(union, OBS_KEY, ["arrival_seq"]).select("arrival_seq", *OBS_NAMES)
+    return _first(union, OBS_KEY, ["arrival_seq"], sort_partitions(union)).select("arrival_seq", *OBS_NAMES)
 
 
-def _first(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def _first(rows: DataFrame, key: list[str], order: list[str], parts: int) -> DataFrame:
     """The first row of each key: the one with none before it.
 
     Rows move by all of the key but its last part, the time. A station's day thus stays
     together, in the order in which it was read; its rows share most of their text, so they
-    take less room on the way than rows dealt out one by one. The number of parts is given,
+    take less room on the way than rows dealt out one by one. The number of ``parts`` is given,
     since Spark would merge parts by that smaller size and then sort too many rows at once.
 
     A filter on ``row_number`` would make Spark sort each input split too, before
     the rows move, which takes memory by the size of the split.
     """
     before = F.lag(F.lit(1)).over(Window.partitionBy(*key).orderBy(*order))
-    return rows.repartition(partition_count(rows), *key[:-1]).withColumn("_before", before).filter("_before IS NULL").drop("_before")
+    return rows.repartition(parts, *key[:-1]).withColumn("_before", before).filter("_before IS NULL").drop("_before")
 
 
 def first_arrivals(archive: DataFrame, drops: DataFrame, count_copies: bool = True) -> DataFrame:
@@ -107,10 +108,11 @@ def first_arrivals(archive: DataFrame, drops: DataFrame, count_copies: bool = Tr
     key = ["day", "time"]  # structs, in which nulls are equal
     others = [c for c in OBS_NAMES if c not in OBS_KEY]
     rows = _stacked(archive, drops).select(F.struct(*OBS_KEY[:-1]).alias("day"), F.struct(OBS_KEY[-1]).alias("time"), *ARRIVAL, *others)
+    parts = sort_partitions(rows)
     arrivals = rows.select(*key, *ARRIVAL)
-    numbered = with_position(arrivals if count_copies else _first(arrivals, key, ARRIVAL), ARRIVAL, "number")
+    numbered = with_position(arrivals if count_copies else _first(arrivals, key, ARRIVAL, parts), ARRIVAL, "number", parts)
     numbers = numbered.select(*key, F.lit(-1).alias("_src"), "number")
-    together = rows.unionByName(numbers, allowMissingColumns=True).repartition(partition_count(rows), "day")
+    together = rows.unionByName(numbers, allowMissingColumns=True).repartition(parts, "day")
     before = F.lag("number").over(Window.partitionBy(*key).orderBy(*ARRIVAL, F.desc("number")))
     first = together.withColumn("arrival_seq", before).filter("_src >= 0 AND arrival_seq IS NOT NULL")
     return first.select("arrival_seq", "day.*", "time.*", *others).select("arrival_seq", *OBS_NAMES)

@@ -8,6 +8,8 @@ from wxspark.session import stage
 
 #: Target size of one range partition when numbering rows.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Target size in memory of the rows that one task sorts.
+TARGET_SORT_BYTES = 128 * 1024 * 1024
 #: Most range partitions. Beyond 25 TB they outgrow the target size; sorting then spills more.
 MAX_PARTITIONS = 100_000
 #: Catalyst's estimate for a plan of unknown size is at least this.
@@ -27,6 +29,17 @@ def partition_count(df: DataFrame) -> int:
     return max(configured, min(MAX_PARTITIONS, -(-estimate // TARGET_PARTITION_BYTES)))
 
 
+def sort_partitions(rows: DataFrame) -> int:
+    """Partitions whose rows a task can sort in memory: the session's shuffle partitions, or more for many ``rows``.
+
+    Columnar files can be many times smaller than their rows in memory, so the rows are counted
+    and taken at the usual width of their types. For stored tables, whose files hold the count.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = rows.count() * rows._jdf.schema().defaultSize()
+    return max(configured, min(MAX_PARTITIONS, -(-size // TARGET_SORT_BYTES)))
+
+
 def with_position(df: DataFrame, order_cols: list[str], name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order of ``order_cols`` (which must be unique).
 
@@ -52,6 +65,6 @@ def with_position(df: DataFrame, order_cols: list[str], name: str, num_partition
         "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_start")
     )
     local_index = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return tagged.join(starts, "_part").select(
+    return tagged.join(F.broadcast(starts), "_part").select(
         *cols, (F.col("_start") + local_index + 1).alias(name)
     )
