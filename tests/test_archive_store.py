@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from wxspark.operators import ordering
 from wxspark.schemas import OBS_ARCHIVE, OBS_DROPS, OBS_NAMES
 from wxspark.session import scratch_path
 from wxspark.sinks import archive_store
@@ -72,3 +73,9 @@ def test_a_delivery_does_not_shuffle_the_history(spark, root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_larger_archive_has_more_buckets(spark, root, monkeypatch):
+    monkeypatch.setattr(ordering, "TARGET_SORT_BYTES", 2000)  # so that a hundred rows count as many
+    archive_store.create_archive(spark, archived(spark, [(i, "a", f"{i}:00", "old") for i in range(1, 101)]), root)
+    assert archive_store._lists(spark, root).first().buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))

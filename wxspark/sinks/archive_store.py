@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
-from wxspark.operators.ordering import partition_count, with_position
+from wxspark.operators.ordering import sort_partitions, with_position
 from wxspark.schemas import OBS_ARCHIVE, OBS_KEY, OBS_NAMES
 from wxspark.session import prepare
 
@@ -74,7 +74,7 @@ def create_archive(spark: SparkSession, archive: DataFrame, root: str, buckets:
     """
     prepare(spark)
     root = root.rstrip("/")
-    buckets = buckets or partition_count(archive)
+    buckets = buckets or sort_partitions(archive)
     given = _add_segment(spark, root, archive, buckets)
     rows = spark.table(_declared(spark, root, buckets)).where(F.col("segment") == given)
     keys = rows.groupBy("row_key").agg(F.count("*").alias("n"), F.min("arch_line").alias("low"), F.max("arch_line").alias("high"))
@@ -101,7 +101,7 @@ def add_delivery(spark: SparkSession, drops: DataFrame, root: str) -> int:
     buckets = carried[0].buckets
     rows = _rows(spark, root, buckets)
     fresh = new_rows(drops, rows.where(F.col("segment").isin([x.segment for x in carried])), buckets)
-    numbered = with_position(fresh, ARRIVAL, "position")
+    numbered = with_position(fresh, ARRIVAL, "position", sort_partitions(drops))
     before = sum(x.lines for x in carried)
     segment = _add_segment(spark, root, numbered.withColumn("arch_line", F.col("position") + before), buckets)
     lines = spark.table(_declared(spark, root, buckets)).where(F.col("segment") == segment).count()
