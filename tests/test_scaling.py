@@ -157,3 +157,16 @@ def test_latest_times_move_no_observations(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin [obs_time" in plan
+
+
+def test_report_moves_its_history_before_sorting_it(spark, small_tables, monkeypatch):
+    """A task that reads a large file would otherwise sort all of its split."""
+    states, state = [], ob.station_state
+    monkeypatch.setattr(ob, "station_state", lambda *a: states.append(state(*a)) or states[-1])
+    report = observations.observation_report(spark, small_tables)
+    plan = states[0]._jdf.queryExecution().executedPlan().toString()
+    moves = re.findall(r"hashpartitioning\(name#\d+, obs_time#\d+, \d+\)", plan)
+    assert len(moves) == 1
+    assert "Aggregate" not in plan[plan.index(moves[0]):]
+    summary = observations.station_summary(spark, small_tables)
+    assert sorted(map(str, report.collect())) == sorted(map(str, summary.collect()))

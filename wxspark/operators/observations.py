@@ -268,14 +268,21 @@ def latest_observations(clean: DataFrame, times: DataFrame | None = None) -> Dat
     )
 
 
-def station_state(clean: DataFrame) -> DataFrame:
+def station_state(clean: DataFrame, parts: int | None = None) -> DataFrame:
     """Per named station: the reduced state of its latest rows and its first row in arrival order.
 
     ``latest`` holds Tmax, Tmin, the first latest row's temp_now and snowpack,
     and the null-aware sum of hourly precipitation; ``first`` holds the
     snowpack of the station's first row in arrival order.
+
+    A station seldom has two rows of one time, so adding rows up before they move saves
+    nothing, yet sorts each input split. For rows read from large files give ``parts``:
+    the rows then move first, and each task sorts one of so many parts.
     """
-    per_time = _named(clean).groupBy("name", "obs_time").agg(
+    named = _named(clean)
+    if parts:
+        named = named.repartition(parts, "name", "obs_time")
+    per_time = named.groupBy("name", "obs_time").agg(
         F.max("temp_max").alias("tmax"),
         F.min("temp_min").alias("tmin"),
         F.min_by(F.struct("temp_now", "snowpack"), F.col("arrival_seq")).alias("first_latest"),
@@ -304,9 +311,12 @@ def null_aware_sum(clean: DataFrame) -> DataFrame:
     return station_state(clean).select("name", F.col("latest.hn24_swe").alias("hn24_swe"))
 
 
-def station_summary(clean: DataFrame) -> DataFrame:
-    """The daily weather summary of each named station; five columns stay empty by design."""
-    s = station_state(clean)
+def station_summary(clean: DataFrame, parts: int | None = None) -> DataFrame:
+    """The daily weather summary of each named station; five columns stay empty by design.
+
+    ``parts`` is that of :func:`station_state`.
+    """
+    s = station_state(clean, parts)
     empty = F.lit(None).cast("double")
     hs = F.col("latest.first_latest.snowpack")
     return s.select(

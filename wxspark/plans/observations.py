@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wxspark import schemas
 from wxspark.operators import observations as ob
 from wxspark.operators import station_history
+from wxspark.operators.ordering import sort_partitions
 from wxspark.session import scratch_path
 from wxspark.sources.tables import read_table
 
@@ -197,7 +198,7 @@ def run_observation_report(
     parsed = ob.parse_observation_time(history)
     ob.unparsed_rows(parsed).write.mode("overwrite").parquet(f"{root}/quarantine")
     clean = ob.observation_clean(history, registry)
-    ob.station_summary(clean).write.mode("overwrite").parquet(f"{root}/summary")
+    ob.station_summary(clean, sort_partitions(history)).write.mode("overwrite").parquet(f"{root}/summary")
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{root}/summary")
 
 
